@@ -37,8 +37,8 @@ KEY = ("msg_partition", "msg_offset")
 EPOCH = "1970-01-01 00:00:00"
 
 
-def encode_envelope(tx: DataFrame) -> DataFrame:
-    """One ``value`` JSON text per transaction row, duplicates included.
+def envelope_value() -> Column:
+    """The wire envelope of the current row's eleven transaction columns.
 
     Money is written as the exact decimal number, the event time as epoch
     milliseconds; nulls are written as JSON null, never dropped.
@@ -47,15 +47,18 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
         *[F.col(c) for c in TX_COLUMNS if c != "timestamp"],
         epoch_millis("timestamp").alias("timestamp"),
     )
-    # Keep wire order: timestamp is the last field already.
-    value = F.concat(
+    return F.concat(
         F.lit('{"schema": '),
         F.lit(ENVELOPE_SCHEMA_JSON),
         F.lit(', "payload": '),
         F.to_json(payload, {"ignoreNullFields": "false"}),
         F.lit("}"),
     )
-    return tx.select(value.alias("value"))
+
+
+def encode_envelope(tx: DataFrame) -> DataFrame:
+    """One ``value`` JSON text per transaction row, duplicates included."""
+    return tx.select(envelope_value().alias("value"))
 
 
 def _inspect(messages: DataFrame, raw: str = "raw") -> DataFrame:
