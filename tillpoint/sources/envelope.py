@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import jsonfields as J
 from tillpoint.functions.money import money
 from tillpoint.functions.timefns import epoch_millis
+from tillpoint.session import prepare
 from tillpoint.schema import (
     ENUM_DOMAINS,
     ENVELOPE_SCHEMA_JSON,
@@ -63,6 +64,7 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
 
 def _inspect(messages: DataFrame, raw: str = "raw") -> DataFrame:
     """Parse each message once and expose the payload members as variants."""
+    prepare(messages.sparkSession)
     v = J.parse(raw)
     return messages.withColumn("_v", v).withColumns(
         {
