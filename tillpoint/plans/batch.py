@@ -18,7 +18,7 @@ from tillpoint.operators.quality import flag_broken, stamp_insert_time as _stamp
 from tillpoint.plans import defaults as D
 from tillpoint.schema import TX_COLUMNS
 from tillpoint.sources import envelope
-from tillpoint.sources.tables import read_table
+from tillpoint.sources.tables import read_table, spread
 
 
 def _hot(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,19 +41,23 @@ def _cube(spark: SparkSession, folder: str) -> DataFrame:
 # Messages.
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "pos_messages"))
+
+
 def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient decode of every topic message, keyed by partition and offset."""
-    return envelope.decode_envelope(read_table(spark, folder, "pos_messages"))
+    return envelope.decode_envelope(_messages(spark, folder))
 
 
 def decode_envelope_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Strict decode of every topic message with ``accepted`` and ``error``."""
-    return envelope.decode_envelope_strict(read_table(spark, folder, "pos_messages"))
+    return envelope.decode_envelope_strict(_messages(spark, folder))
 
 
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Field and enum validation of every valid-JSON message."""
-    checked = envelope.validate_transactions(read_table(spark, folder, "pos_messages"))
+    checked = envelope.validate_transactions(_messages(spark, folder))
     return checked.select("msg_partition", "msg_offset", "valid", "errors")
 
 
@@ -61,7 +65,7 @@ def split_broken(spark: SparkSession, folder: str) -> DataFrame:
     """Broken-JSON flags of every message; fails when a block is over budget."""
     from tillpoint.operators.quality import BLOCK_SIZE, BROKEN_BUDGET, check_broken_budget
 
-    flagged = flag_broken(read_table(spark, folder, "pos_messages"))
+    flagged = flag_broken(_messages(spark, folder))
     block = F.floor(F.col("msg_offset") / F.lit(BLOCK_SIZE))
     check_broken_budget(flagged, [F.col("msg_partition"), block], BROKEN_BUDGET)
     return flagged.select("msg_partition", "msg_offset", "broken")

@@ -12,6 +12,7 @@ serve directly. The job reads each large input once:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,27 +91,40 @@ def semantic_panels(pre: DataFrame, as_of) -> dict[str, DataFrame]:
     }
 
 
+def _run_all(jobs: dict) -> None:
+    """Run independent Spark jobs concurrently from driver threads."""
+    with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
+        for future in [pool.submit(job) for job in jobs.values()]:
+            future.result()
+
+
 def refresh_dashboards(
     spark: SparkSession, folder: str, as_of: str = D.AS_OF, store_dir: str | None = None
 ) -> DataFrame:
     """Write all fourteen panels as JSON lines; return (panel, row) read back."""
     root = store_dir.rstrip("/") if store_dir else work_dir(spark, "refresh_dashboards")
     hot = read_table(spark, folder, "pos_hot")
-    filters.filter_day(hot, as_of).write.parquet(f"{root}/_today")
-    today = spark.read.schema(hot.schema).parquet(f"{root}/_today")
-
     cube = tiers.union_tiers(hot, read_table(spark, folder, "pos_history"))
-    metrics.metric_preaggregate(cube, ("region", "category"), grain="year").write.parquet(
-        f"{root}/_semantic"
-    )
+    inputs = {
+        "_today": filters.filter_day(hot, as_of),
+        "_semantic": metrics.metric_preaggregate(cube, ("region", "category"), grain="year"),
+    }
+    _run_all({name: (lambda df=df, name=name: df.write.parquet(f"{root}/{name}")) for name, df in inputs.items()})
+    today = spark.read.schema(hot.schema).parquet(f"{root}/_today")
     pre = spark.read.parquet(f"{root}/_semantic")
 
     panels = {
         **live_panels(today, read_table(spark, folder, "hourly_partials"), as_of),
         **semantic_panels(pre, as_of),
     }
-    for name, df in panels.items():
-        export.export_json_lines(df.coalesce(1), f"{root}/{name}")
+    # Panels are small aggregates (at most one row per minute and region), so
+    # each is written as a single ordered file.
+    _run_all(
+        {
+            name: (lambda df=df, name=name: export.export_json_lines(df.coalesce(1), f"{root}/{name}"))
+            for name, df in panels.items()
+        }
+    )
     frames = [
         spark.read.text(f"{root}/{name}").select(F.lit(name).alias("panel"), F.col("value").alias("row"))
         for name in panels

@@ -18,7 +18,7 @@ from tillpoint.plans import defaults as D
 from tillpoint.schema import HOT, TX_COLUMNS
 from tillpoint.session import work_dir
 from tillpoint.sources import archive, envelope, export, history, hot, publish, store
-from tillpoint.sources.tables import read_table
+from tillpoint.sources.tables import read_table, spread
 
 
 def _store(spark: SparkSession, store_dir: str | None, name: str) -> str:
@@ -35,7 +35,7 @@ def write_hot(spark: SparkSession, folder: str, store_dir: str | None = None) ->
 def write_archive(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Archive strictly valid messages in hourly UTC folders; read the archive back."""
     root = _store(spark, store_dir, "write_archive")
-    strict = envelope.decode_envelope_strict(read_table(spark, folder, "pos_messages"))
+    strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
     archive.write_archive(envelope.accepted_rows(strict).select(*TX_COLUMNS), f"{root}/archive")
     return archive.read_archive(spark, f"{root}/archive")
 
@@ -51,7 +51,7 @@ def load_history(
     Returns the rows of this load, read back from the cold table.
     """
     root = _store(spark, store_dir, "load_history")
-    strict = envelope.decode_envelope_strict(read_table(spark, folder, "pos_messages"))
+    strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
     archive.write_archive(envelope.accepted_rows(strict).select(*TX_COLUMNS), f"{root}/archive")
     archived = archive.read_archive(spark, f"{root}/archive").select(*TX_COLUMNS)
     stamp = history.load_history(archived, f"{root}/history", as_of)
