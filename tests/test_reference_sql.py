@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.conftest import data_root
 from tests.compare import duck, first_difference, rows_of_duck, rows_of_spark, same_bag
 from tillpoint.plans import batch, reference_sql
 
@@ -28,19 +29,29 @@ ORDERED = {
     "revenue_trend",
     "metric_revenue_by_category",
     "metric_revenue_by_region",
+    "metric_revenue_by_store_type",
+    "duplicate_transactions",
+    "tier_overlap",
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+FOLDERS = ("sf0.01", "odd")
+_CONNECTIONS: dict = {}
 
 
+def _con(folder: str):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("tables", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_report_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(batch, name)(spark, sf001)
+def test_report_matches_reference_sql(spark, name, tables):
+    folder = f"{data_root()}/{tables}"
+    df = getattr(batch, name)(spark, folder)
     got = rows_of_spark(df)
-    want = rows_of_duck(con, SQL[name])
+    want = rows_of_duck(_con(folder), SQL[name])
     assert same_bag(got, want), first_difference(got, want)
     if name in ORDERED:
         assert got == want, "rows are equal but not in the same order"

@@ -26,14 +26,6 @@ def _measures() -> list:
     ]
 
 
-def _resum() -> list:
-    return [
-        sum_money("revenue").alias("revenue"),
-        F.sum("units_sold").cast("bigint").alias("units_sold"),
-        F.sum("tx_count").cast("bigint").alias("tx_count"),
-    ]
-
-
 def hourly_rollup(tx: DataFrame) -> DataFrame:
     """Revenue, units and row count per UTC hour, region and category."""
     return tx.groupBy(
@@ -55,9 +47,25 @@ def minute_region_rollup(tx: DataFrame) -> DataFrame:
     )
 
 
+def compact_rollup(
+    partials: DataFrame,
+    keys: tuple[str, ...],
+    measures: tuple[str, ...] = ("revenue", "units_sold", "tx_count"),
+    keep_greatest: tuple[str, ...] = (),
+) -> DataFrame:
+    """Collapse partial rows with equal ``keys`` by summing ``measures``.
+
+    ``keep_greatest`` names non-key columns that keep their greatest value.
+    """
+    sums = [
+        (sum_money(m) if m == "revenue" else F.sum(m).cast("bigint")).alias(m) for m in measures
+    ]
+    return partials.groupBy(*keys).agg(*[F.max(c).alias(c) for c in keep_greatest], *sums)
+
+
 def compact_hourly(partials: DataFrame) -> DataFrame:
     """Collapse hourly partial rows with equal keys by summing the measures."""
-    return partials.groupBy(*HOURLY_KEY).agg(*_resum())
+    return compact_rollup(partials, HOURLY_KEY)
 
 
 def compact_product(partials: DataFrame) -> DataFrame:
@@ -66,14 +74,12 @@ def compact_product(partials: DataFrame) -> DataFrame:
     The storage key does not include the name, so a product renamed within a
     day keeps one row under its greatest name (code-point order).
     """
-    return partials.groupBy(*PRODUCT_STORAGE_KEY).agg(
-        F.max("product_name").alias("product_name"), *_resum()
-    ).select(*PRODUCT_STORAGE_KEY[:3], "product_name", "revenue", "units_sold", "tx_count")
+    return compact_rollup(partials, PRODUCT_STORAGE_KEY, keep_greatest=("product_name",))
 
 
 def resum_product(partials: DataFrame) -> DataFrame:
     """Product partial rows re-summed on the full grouping key (id and name)."""
-    return partials.groupBy(*PRODUCT_KEY).agg(*_resum())
+    return compact_rollup(partials, PRODUCT_KEY)
 
 
 def resum_minutes(partials: DataFrame) -> DataFrame:

@@ -311,3 +311,25 @@ def enrich_products(spark: SparkSession, folder: str) -> DataFrame:
     return enriched.select(
         "line_id", "product_id", "product_name", "category", "min_price", "max_price"
     )
+
+
+# Audits and further semantic views.
+
+
+def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot transaction ids stored more than once (producer retries)."""
+    from tillpoint.operators import audits
+
+    return audits.duplicate_transactions(_hot(spark, folder))
+
+
+def tier_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hot event date, the share of transaction ids also held by the cold tier."""
+    from tillpoint.operators import audits
+
+    return audits.tier_overlap(_hot(spark, folder), _cold(spark, folder))
+
+
+def metric_revenue_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue per store type over both tiers, largest first."""
+    return metrics.metric_revenue_by(_cube(spark, folder), "store_type")

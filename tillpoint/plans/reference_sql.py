@@ -385,6 +385,28 @@ DECODE_ENVELOPE = (
 )
 
 
+DUPLICATE_TRANSACTIONS = """
+SELECT transaction_id, count(*) AS copies,
+       timezone('UTC', min(insert_time)) AS first_insert_time,
+       timezone('UTC', max(insert_time)) AS last_insert_time
+FROM pos_hot GROUP BY transaction_id HAVING count(*) > 1
+ORDER BY copies DESC, transaction_id
+"""
+
+TIER_OVERLAP = f"""
+WITH h AS (SELECT DISTINCT CAST(ts AS DATE) AS date, transaction_id FROM {_HOT}),
+     c AS (SELECT DISTINCT transaction_id FROM pos_history WHERE transaction_id IS NOT NULL)
+SELECT date, count(*) AS hot_ids, count(c.transaction_id) AS also_cold,
+       count(c.transaction_id) / count(*) AS overlap_share
+FROM h LEFT JOIN c USING (transaction_id) GROUP BY date ORDER BY date
+"""
+
+METRIC_REVENUE_BY_STORE_TYPE = f"""
+SELECT store_type AS metric, CAST(sum(total_amount) AS DECIMAL(38,2)) AS value
+FROM {_CUBE} GROUP BY ALL ORDER BY value DESC, metric NULLS LAST
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference query, keyed by report name."""
     module = sys.modules[__name__]
