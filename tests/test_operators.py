@@ -275,3 +275,19 @@ def test_stamp_insert_time_truncates_to_seconds(spark):
     got = quality.stamp_insert_time(df, "2027-01-01 00:00:00.750").first()["insert_time"]
     assert got == datetime(2027, 1, 1)
     assert list(quality.stamp_insert_time(df).columns) == [*TX_COLUMNS, "insert_time"]
+
+
+def test_conform_money_equals_the_decimal_cast(spark):
+    import random
+
+    from tillpoint.functions.money import conform_money
+
+    rng = random.Random(7)
+    values = [rng.uniform(-1e6, 1e6) for _ in range(20000)]
+    values += [x / 1000 for x in range(-20000, 20000, 5)]
+    values += [round(rng.uniform(0, 1e9), 3) for _ in range(20000)]
+    values += [0.285, 1.005, 2.675, 1.015, -1.005, -0.285, 0.0, -0.0, 1e11 + 0.005,
+               123456789.125, 0.125, 5e-324, 999999999999.995, 1e-7, 8500.000000000002]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    cast = F.col("x").cast("decimal(15,2)")
+    assert df.where(~conform_money("x").eqNullSafe(cast)).count() == 0

@@ -23,8 +23,23 @@ def money(col: Column | str) -> Column:
 
 
 def conform_money(col: Column | str) -> Column:
-    """Cold-tier double to ``decimal(15,2)``: nearest cent, half away from zero."""
-    return _col(col).cast(MONEY)
+    """Cold-tier double to ``decimal(15,2)``: nearest cent, half away from zero.
+
+    Equal to ``cast(x as decimal(15,2))`` for every double. A decimal cast of a
+    double goes through its text form, which is slow on the largest table, so
+    the common case is computed in floating point: ``x * 100`` rounded half
+    away from zero. That can only differ from the cast when ``x * 100`` lies
+    within a few units in the last place of a half cent (or is too large to be
+    exact); those rows, and only those, take the cast.
+    """
+    x = _col(col)
+    cents = x * F.lit(100.0)
+    magnitude = F.abs(cents)
+    whole = F.floor(magnitude)
+    near_half = F.abs(magnitude - whole - F.lit(0.5)) <= magnitude * F.lit(1e-15) + F.lit(1e-9)
+    rounded = (F.signum(x) * F.floor(magnitude + F.lit(0.5))).cast("long")
+    fast = (rounded.cast("decimal(17,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(MONEY)
+    return F.when(near_half | (F.abs(x) >= F.lit(1e12)) | F.isnan(x), x.cast(MONEY)).otherwise(fast)
 
 
 def sum_money(col: Column | str) -> Column:
