@@ -45,12 +45,12 @@ def is_integer(member: Column) -> Column:
     return F.coalesce(kind(member).isin(*INTEGER_KINDS), F.lit(False))
 
 
+# JSON numbers: integers, decimals (DECIMAL(p,s)) and doubles.
+NUMBER_PATTERN = "^(" + "|".join(INTEGER_KINDS + FLOAT_KINDS) + r"|DECIMAL\(.*)$"
+
+
 def is_number(member: Column) -> Column:
-    k = kind(member)
-    return F.coalesce(
-        k.isin(*INTEGER_KINDS, *FLOAT_KINDS) | k.startswith("DECIMAL"),
-        F.lit(False),
-    )
+    return F.coalesce(kind(member).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def as_type(member: Column, ddl: str) -> Column:

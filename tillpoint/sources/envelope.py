@@ -62,11 +62,21 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
     return tx.select(envelope_value().alias("value"))
 
 
-def _inspect(messages: DataFrame, raw: str = "raw") -> DataFrame:
-    """Parse each message once and expose the payload members as variants."""
+def _inspect(messages: DataFrame, raw: str = "raw", valid_only: bool = False) -> DataFrame:
+    """Parse each message once and expose the payload members as variants.
+
+    With ``valid_only`` a message that is not valid JSON yields no row. That is
+    expressed as generating zero or one parsed value per message rather than
+    as a filter: the optimizer pushes a filter below the projection that
+    parses, which would parse every message twice.
+    """
     prepare(messages.sparkSession)
     v = J.parse(raw)
-    return messages.withColumn("_v", v).withColumns(
+    if valid_only:
+        parsed = messages.select("*", F.explode(F.filter(F.array(v), lambda x: x.isNotNull())).alias("_v"))
+    else:
+        parsed = messages.withColumn("_v", v)
+    return parsed.withColumns(
         {
             "_schema": J.object_fields(F.col("_v"), "$.schema", ["type"]),
             "_p": J.object_fields(F.col("_v"), "$.payload", TX_COLUMNS),
@@ -120,7 +130,7 @@ def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = KEY) -> DataFra
     Unparsable messages give no row; a message without a payload gives an
     all-default row; enum values, quantities and totals pass unchanged.
     """
-    inspected = _inspect(messages).where(F.col("_v").isNotNull())
+    inspected = _inspect(messages, valid_only=True)
     return inspected.select(*keep, *[_lenient_value(c).alias(c) for c in TX_COLUMNS])
 
 
@@ -171,7 +181,7 @@ def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> D
     the failing field names in ascending order; the typed values ride along so
     valid records can be passed on (see :func:`valid_records`).
     """
-    inspected = _inspect(messages).where(F.col("_v").isNotNull())
+    inspected = _inspect(messages, valid_only=True)
 
     def ok(name: str) -> Column:
         typed = _typed_ok(name)
