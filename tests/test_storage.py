@@ -172,3 +172,23 @@ def test_price_and_publish_routes_rejects(spark, sf001, scratch_dir):
     rejected = spark.read.json(f"{scratch_dir}/rejected")
     assert rejected.count() == lines.count() - ok.count()
     assert published.select("transaction_id").distinct().count() == published.count()
+
+
+def test_scans_of_hot_and_archive_prune_folders(spark, sf001, scratch_dir):
+    from tillpoint.sources.scan import scan_tier
+
+    rows = read_table(spark, sf001, "pos_hot")
+    hot.write_hot(rows, f"{scratch_dir}/hot")
+    strict = envelope.decode_envelope_strict(read_table(spark, sf001, "pos_messages"))
+    accepted = envelope.accepted_rows(strict).select(*TX_COLUMNS)
+    archive.write_archive(accepted, f"{scratch_dir}/archive")
+    start, end = datetime(2026, 12, 29, 6), datetime(2026, 12, 30, 7, 30)
+    ts = F.col("timestamp")
+    window = (ts >= F.lit(start)) & (ts < F.lit(end))
+    got_hot = scan_tier(spark, "hot", f"{scratch_dir}/hot", start, end)
+    assert _bag_equal(got_hot, rows.where(window))
+    assert "PartitionFilters: [isnotnull(ym" in got_hot._jdf.queryExecution().executedPlan().toString()
+    got_archive = scan_tier(spark, "archive", f"{scratch_dir}/archive", start, end)
+    assert _bag_equal(got_archive.select(*TX_COLUMNS), accepted.where(window))
+    plan = got_archive._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "concat(year" in plan
