@@ -18,7 +18,6 @@ from tillpoint.functions.timefns import day_bounds, epoch_millis, instant
 from tillpoint.operators.filters import filter_day, filter_since_day_start, filter_time_range
 
 
-
 def _zero_money():
     return F.lit(0).cast("decimal(38,2)")
 

@@ -13,8 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import filters, kpis, metrics, pricing, rollups, tiers
-from tillpoint.operators.quality import flag_broken, stamp_insert_time as _stamp
+from tillpoint.operators import audits, filters, kpis, metrics, pricing, rollups, tiers
+from tillpoint.operators.quality import (
+    BLOCK_SIZE,
+    BROKEN_BUDGET,
+    check_broken_budget,
+    flag_broken,
+)
+from tillpoint.operators.quality import stamp_insert_time as _stamp
 from tillpoint.plans import defaults as D
 from tillpoint.schema import TX_COLUMNS
 from tillpoint.sources import envelope
@@ -63,8 +69,6 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_broken(spark: SparkSession, folder: str) -> DataFrame:
     """Broken-JSON flags of every message; fails when a block is over budget."""
-    from tillpoint.operators.quality import BLOCK_SIZE, BROKEN_BUDGET, check_broken_budget
-
     flagged = flag_broken(_messages(spark, folder))
     block = F.floor(F.col("msg_offset") / F.lit(BLOCK_SIZE))
     check_broken_budget(flagged, [F.col("msg_partition"), block], BROKEN_BUDGET)
@@ -318,15 +322,11 @@ def enrich_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Hot transaction ids stored more than once (producer retries)."""
-    from tillpoint.operators import audits
-
     return audits.duplicate_transactions(_hot(spark, folder))
 
 
 def tier_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per hot event date, the share of transaction ids also held by the cold tier."""
-    from tillpoint.operators import audits
-
     return audits.tier_overlap(_hot(spark, folder), _cold(spark, folder))
 
 

@@ -35,7 +35,6 @@ from tillpoint.schema import (
 )
 
 KEY = ("msg_partition", "msg_offset")
-EPOCH = "1970-01-01 00:00:00"
 
 
 def envelope_value() -> Column:
