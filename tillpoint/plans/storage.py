@@ -46,14 +46,16 @@ def load_history(
     as_of: str = D.AS_OF,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Archive the topic, then load archived rows before the cut-off into history.
+    """Load archived transactions older than the hot cut-off into the cold table.
 
-    Returns the rows of this load, read back from the cold table.
+    The archive holds exactly the messages accepted by strict decoding, so the
+    load takes those rows from the topic table and appends the ones before the
+    cut-off to a history table partitioned by region and category, stamped
+    with one commit time. Returns the rows of this load, read back.
     """
     root = _store(spark, store_dir, "load_history")
     strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
-    archive.write_archive(envelope.accepted_rows(strict).select(*TX_COLUMNS), f"{root}/archive")
-    archived = archive.read_archive(spark, f"{root}/archive").select(*TX_COLUMNS)
+    archived = envelope.accepted_rows(strict).select(*TX_COLUMNS)
     stamp = history.load_history(archived, f"{root}/history", as_of)
     cold = history.read_history(spark, f"{root}/history")
     return history.history_columns(cold.where(F.col("committed_at") == F.lit(stamp)))
