@@ -39,10 +39,16 @@ def _partition_copies(df: DataFrame, layout: str) -> DataFrame:
 
 
 def write_history(df: DataFrame, path: str, layout: str = "region_category") -> None:
-    """Append history rows (13 columns) to the cold table at ``path``."""
+    """Append history rows (13 columns) to the cold table at ``path``.
+
+    Rows are rebalanced on the folder columns first: adaptive execution gives
+    each folder few, well-filled files and splits a folder that holds a large
+    share of the rows over several tasks.
+    """
     parts = LAYOUTS[layout]
     (
         _partition_copies(df.select(*HISTORY_COLUMNS), layout)
+        .hint("rebalance", *parts)
         .sortWithinPartitions(*parts, "timestamp")
         .write.mode("append")
         .partitionBy(*parts)
