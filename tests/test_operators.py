@@ -1,4 +1,7 @@
-"""Operators on small hand-built rows: boundaries, empty input, ties, nulls."""
+"""Operators on small hand-built rows: boundaries, empty input, ties, nulls.
+
+All transactions, till lines and messages below are made up for the tests.
+"""
 
 from __future__ import annotations
 

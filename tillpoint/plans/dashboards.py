@@ -92,7 +92,7 @@ def semantic_panels(pre: DataFrame, as_of) -> dict[str, DataFrame]:
 
 
 def _run_all(jobs: dict) -> None:
-    """Run independent Spark jobs concurrently from driver threads."""
+    """Run independent Spark jobs concurrently from threads of the Spark driver."""
     with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
         for future in [pool.submit(job) for job in jobs.values()]:
             future.result()

@@ -79,7 +79,7 @@ def load_history(
     """Load archived rows older than the hot cut-off into the cold table.
 
     Every row of the load gets the same ``committed_at`` (the load's commit
-    instant, chosen once on the driver); ``channel`` is null for archive loads.
+    instant, chosen once on the Spark driver); ``channel`` is null for archive loads.
     Returns that commit instant so callers can read back exactly this load.
     """
     cut = instant(as_of) - timedelta(days=hot_days)
