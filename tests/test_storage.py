@@ -192,3 +192,12 @@ def test_scans_of_hot_and_archive_prune_folders(spark, sf001, scratch_dir):
     assert _bag_equal(got_archive.select(*TX_COLUMNS), accepted.where(window))
     plan = got_archive._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "concat(year" in plan
+
+
+def test_expiry_of_a_streamed_hot_table(spark, sf001, scratch_dir):
+    rows = read_table(spark, sf001, "pos_hot")
+    root = f"{scratch_dir}/hot"
+    hot.write_hot(rows.where(F.col("quantity") % 2 == 0), root, batch_id=0)
+    hot.write_hot(rows.where(F.col("quantity") % 2 != 0), root, batch_id=1)
+    _, kept = hot.expire_hot_table(spark, root, "2026-12-31 23:59:59")
+    assert _bag_equal(kept, hot.retained(rows, "2026-12-31 23:59:59"))
