@@ -294,3 +294,28 @@ def test_conform_money_equals_the_decimal_cast(spark):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     cast = F.col("x").cast("decimal(15,2)")
     assert df.where(~conform_money("x").eqNullSafe(cast)).count() == 0
+
+
+def test_semantic_names_and_sql_views(spark, sf001):
+    from tillpoint.plans import batch, views
+
+    views.register_views(spark, sf001, prefix="t_")
+    by_sql = spark.sql(
+        """
+        WITH h AS (SELECT region, category, SUM(total_amount) AS revenue, COUNT(*) AS n
+                   FROM t_pos_hot GROUP BY region, category),
+             c AS (SELECT region, category, SUM(CAST(total_amount AS DECIMAL(15,2))) AS revenue,
+                          COUNT(*) AS n
+                   FROM t_pos_history GROUP BY region, category)
+        SELECT COALESCE(h.region, c.region) AS region, COALESCE(h.category, c.category) AS category,
+               CAST(COALESCE(h.revenue, 0) + COALESCE(c.revenue, 0) AS DECIMAL(38,2)) AS total_revenue
+        FROM h FULL OUTER JOIN c ON h.region = c.region AND h.category = c.category
+        """
+    )
+    got = batch.federated_total_revenue(spark, sf001)
+    assert got.exceptAll(by_sql).count() == 0 and by_sql.exceptAll(got).count() == 0
+    cube = spark.table("t_pos_transactions")
+    camel = metrics.metric_query(cube, ["revenue", "unitsSold", "avgBasketSize"], ["storeType"])
+    snake = metrics.metric_query(cube, ["revenue", "units_sold", "avg_basket_size"], ["store_type"])
+    assert camel.columns == ["storeType", "revenue", "unitsSold", "avgBasketSize"]
+    assert camel.toDF(*snake.columns).exceptAll(snake).count() == 0

@@ -47,6 +47,15 @@ DIMENSIONS = {
     "timestamp": "timestamp",
 }
 
+# The same measures and dimensions under their camel-case semantic names.
+ALIASES = {
+    "unitsSold": "units_sold",
+    "transactionCount": "transaction_count",
+    "avgBasketSize": "avg_basket_size",
+    "storeType": "store_type",
+    "productName": "product_name",
+}
+
 # Measures answered from a pre-aggregate's stored sums and counts.
 PREAGG_MEASURES = {
     "revenue": lambda: sum_money("revenue"),
@@ -57,17 +66,17 @@ PREAGG_MEASURES = {
 
 
 def _measure_cols(names: Sequence[str], table: dict) -> list[Column]:
-    unknown = [m for m in names if m not in table]
+    unknown = [m for m in names if ALIASES.get(m, m) not in table]
     if unknown:
         raise ValueError(f"unknown measures {unknown}; known: {sorted(table)}")
-    return [table[m]().alias(m) for m in names]
+    return [table[ALIASES.get(m, m)]().alias(m) for m in names]
 
 
 def _dimension_cols(names: Sequence[str]) -> list[Column]:
-    unknown = [d for d in names if d not in DIMENSIONS]
+    unknown = [d for d in names if ALIASES.get(d, d) not in DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; known: {sorted(DIMENSIONS)}")
-    return [F.col(DIMENSIONS[d]).alias(d) for d in names]
+    return [F.col(DIMENSIONS[ALIASES.get(d, d)]).alias(d) for d in names]
 
 
 def metric_query(
