@@ -149,3 +149,19 @@ def test_strict_decode_of_encoded_rows(spark, case):
     a = strict.select(*[F.col(c) for c in TX_COLUMNS if c not in ("unit_price", "total_amount")])
     b = lenient.select(*[F.col(c) for c in TX_COLUMNS if c not in ("unit_price", "total_amount")])
     assert a.collect() == b.collect()
+
+
+def test_valid_records_pass_on_typed_and_invalid_ones_route_out(spark):
+    checked = envelope.validate_transactions(_messages(spark, CASES))
+    valid = envelope.valid_records(checked).collect()
+    assert {r["transaction_id"] for r in valid} == {"t-1"}
+    assert all(r["unit_price"] == Decimal("8500.13") for r in valid)
+    invalid = {r["msg_offset"]: r["errors"] for r in envelope.invalid_records(checked).collect()}
+    assert invalid[1] == ["quantity"] and 0 not in invalid and 5 not in invalid
+
+
+def test_integers_must_fit_their_columns(spark):
+    raws = [_env(quantity=2**40), _env(timestamp=10**30)]
+    rows = _by_offset(envelope.decode_envelope_strict(_messages(spark, raws)))
+    assert not rows[0]["accepted"] and "quantity" in rows[0]["error"]
+    assert not rows[1]["accepted"] and "timestamp" in rows[1]["error"]

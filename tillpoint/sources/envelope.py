@@ -94,7 +94,9 @@ def _typed_ok(name: str) -> Column:
         return J.is_text(m)
     if name in MONEY_FIELDS:
         return J.is_number(m)
-    return J.is_integer(m)
+    # An integer must also fit its column (int for quantity, bigint for time).
+    fits = J.as_type(m, "int" if name == "quantity" else "bigint").isNotNull()
+    return J.is_integer(m) & fits
 
 
 def _lenient_value(name: str) -> Column:
@@ -194,7 +196,10 @@ def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> D
         F.array_compact(F.array(*[F.when(~ok(c), F.lit(c)) for c in sorted(TX_COLUMNS)]))
     )
     checked = inspected.withColumn("errors", errors)
-    values = [_strict_value(c).alias(c) for c in TX_COLUMNS]
+    values = [
+        (J.as_type(_member(c), "decimal(15,2)") if c in MONEY_FIELDS else _strict_value(c)).alias(c)
+        for c in TX_COLUMNS
+    ]
     return checked.select(
         *keep, (F.size("errors") == 0).alias("valid"), "errors", *values
     )
@@ -202,10 +207,7 @@ def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> D
 
 def valid_records(checked: DataFrame) -> DataFrame:
     """Valid records from :func:`validate_transactions`, typed, money exact."""
-    rows = checked.where("valid")
-    return rows.select(
-        *[money(c).alias(c) if c in MONEY_FIELDS else F.col(c) for c in TX_COLUMNS]
-    )
+    return checked.where("valid").select(*TX_COLUMNS)
 
 
 def invalid_records(checked: DataFrame) -> DataFrame:
