@@ -8,9 +8,9 @@ as ``"3"`` is text, not a number, and can be told apart from ``3``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -56,3 +56,15 @@ def is_number(member: Column) -> Column:
 def as_type(member: Column, ddl: str) -> Column:
     """Cast a variant member to a Spark type; null when it does not fit."""
     return F.try_variant_get(member, "$", ddl)
+
+
+def rows_where(df: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``df`` meeting ``condition`` (a function of the row struct).
+
+    Written as a generator of zero or one row per input row instead of a
+    filter: the optimizer pushes a filter below the projection that computes
+    its columns and substitutes their expressions, so a condition on parsed
+    JSON would parse every message again. A generator keeps one evaluation.
+    """
+    packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.explode(F.filter(F.array(packed), condition)).alias("_row")).select("_row.*")

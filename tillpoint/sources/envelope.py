@@ -61,6 +61,20 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
     return tx.select(envelope_value().alias("value"))
 
 
+PARSED = "_v"
+
+
+def parse_messages(messages: DataFrame, raw: str = "raw") -> DataFrame:
+    """Messages with their parsed JSON (``_v``, null when not valid JSON).
+
+    Persist the result to check a batch (for example its broken-message
+    budget) and decode it without parsing any message twice; every decoder
+    here reuses ``_v`` when it is present.
+    """
+    prepare(messages.sparkSession)
+    return messages.withColumn(PARSED, J.parse(raw))
+
+
 def _inspect(messages: DataFrame, raw: str = "raw", valid_only: bool = False) -> DataFrame:
     """Parse each message once and expose the payload members as variants.
 
@@ -70,11 +84,17 @@ def _inspect(messages: DataFrame, raw: str = "raw", valid_only: bool = False) ->
     parses, which would parse every message twice.
     """
     prepare(messages.sparkSession)
-    v = J.parse(raw)
+    if PARSED in messages.columns:
+        messages = messages.withColumnRenamed(PARSED, "_v_given")
+        v = F.col("_v_given")
+        rest = [c for c in messages.columns if c != "_v_given"]
+    else:
+        v = J.parse(raw)
+        rest = list(messages.columns)
     if valid_only:
-        parsed = messages.select("*", F.explode(F.filter(F.array(v), lambda x: x.isNotNull())).alias("_v"))
+        parsed = messages.select(*rest, F.explode(F.filter(F.array(v), lambda x: x.isNotNull())).alias("_v"))
     else:
-        parsed = messages.withColumn("_v", v)
+        parsed = messages.select(*rest, v.alias("_v"))
     return parsed.withColumns(
         {
             "_schema": J.object_fields(F.col("_v"), "$.schema", ["type"]),
@@ -166,12 +186,12 @@ def decode_envelope_strict(messages: DataFrame, keep: tuple[str, ...] = KEY) ->
 
 def accepted_rows(strict: DataFrame) -> DataFrame:
     """The archive's input: accepted messages as transactions."""
-    return strict.where("accepted").drop("accepted", "error")
+    return J.rows_where(strict, lambda r: r["accepted"]).drop("accepted", "error")
 
 
 def rejected_rows(strict: DataFrame) -> DataFrame:
     """The archive's error output: rejected messages with their reason."""
-    return strict.where(~F.col("accepted"))
+    return J.rows_where(strict, lambda r: ~r["accepted"])
 
 
 def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> DataFrame:
@@ -207,9 +227,11 @@ def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> D
 
 def valid_records(checked: DataFrame) -> DataFrame:
     """Valid records from :func:`validate_transactions`, typed, money exact."""
-    return checked.where("valid").select(*TX_COLUMNS)
+    return J.rows_where(checked, lambda r: r["valid"]).select(*TX_COLUMNS)
 
 
 def invalid_records(checked: DataFrame) -> DataFrame:
     """The error output of :func:`validate_transactions`."""
-    return checked.where(~F.col("valid")).select(*KEY, "errors")
+    return J.rows_where(checked.select(*KEY, "valid", "errors"), lambda r: ~r["valid"]).select(
+        *KEY, "errors"
+    )
