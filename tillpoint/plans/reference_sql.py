@@ -214,15 +214,18 @@ FROM raw FULL OUTER JOIN roll
 CONSUMER_BACKLOG = """
 WITH produced AS (
     SELECT msg_partition, max(msg_offset) + 1 AS produced FROM pos_messages GROUP BY ALL),
-groups AS (SELECT DISTINCT group_id FROM consumer_commits),
+grid AS (
+    SELECT unnest((SELECT list(DISTINCT group_id) FROM consumer_commits)) AS group_id,
+           msg_partition, produced
+    FROM produced),
 committed AS (
     SELECT group_id, msg_partition, max(committed_offset) AS committed
     FROM consumer_commits GROUP BY ALL)
-SELECT g.group_id, p.msg_partition,
-       CAST(p.produced - coalesce(c.committed, 0) AS BIGINT) AS backlog,
-       p.produced - coalesce(c.committed, 0) > 10000 AS breach
-FROM groups g CROSS JOIN produced p
-LEFT JOIN committed c ON c.group_id = g.group_id AND c.msg_partition = p.msg_partition
+SELECT g.group_id, g.msg_partition,
+       CAST(g.produced - coalesce(c.committed, 0) AS BIGINT) AS backlog,
+       g.produced - coalesce(c.committed, 0) > 10000 AS breach
+FROM grid g
+LEFT JOIN committed c ON c.group_id = g.group_id AND c.msg_partition = g.msg_partition
 """
 
 CONFORM_TIER = f"SELECT * EXCLUDE (ts), ts AS \"timestamp\" FROM ({_COLD11})"
