@@ -319,3 +319,10 @@ def test_semantic_names_and_sql_views(spark, sf001):
     snake = metrics.metric_query(cube, ["revenue", "units_sold", "avg_basket_size"], ["store_type"])
     assert camel.columns == ["storeType", "revenue", "unitsSold", "avgBasketSize"]
     assert camel.toDF(*snake.columns).exceptAll(snake).count() == 0
+
+
+def test_conform_money_treats_nan_and_infinity_as_missing(spark):
+    from tillpoint.functions.money import conform_money
+
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (float("-inf"),), (1.5,)], "x double")
+    assert [r[0] for r in df.select(conform_money("x")).collect()] == [None, None, None, D("1.50")]

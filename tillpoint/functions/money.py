@@ -30,7 +30,8 @@ def conform_money(col: Column | str) -> Column:
     the common case is computed in floating point: ``x * 100`` rounded half
     away from zero. That can only differ from the cast when ``x * 100`` lies
     within a few units in the last place of a half cent (or is too large to be
-    exact); those rows, and only those, take the cast.
+    exact); those rows, and only those, take the cast. NaN and infinities are
+    not amounts and become null, like a missing amount.
     """
     x = _col(col)
     cents = x * F.lit(100.0)
@@ -39,7 +40,12 @@ def conform_money(col: Column | str) -> Column:
     near_half = F.abs(magnitude - whole - F.lit(0.5)) <= magnitude * F.lit(1e-15) + F.lit(1e-9)
     rounded = (F.signum(x) * F.floor(magnitude + F.lit(0.5))).cast("long")
     fast = (rounded.cast("decimal(17,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(MONEY)
-    return F.when(near_half | (F.abs(x) >= F.lit(1e12)) | F.isnan(x), x.cast(MONEY)).otherwise(fast)
+    not_amount = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+    return (
+        F.when(not_amount, F.lit(None).cast(MONEY))
+        .when(near_half | (F.abs(x) >= F.lit(1e12)), x.cast(MONEY))
+        .otherwise(fast)
+    )
 
 
 def sum_money(col: Column | str) -> Column:
