@@ -326,3 +326,22 @@ def test_conform_money_treats_nan_and_infinity_as_missing(spark):
 
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (float("-inf"),), (1.5,)], "x double")
     assert [r[0] for r in df.select(conform_money("x")).collect()] == [None, None, None, D("1.50")]
+
+
+def test_audits_on_built_rows(spark):
+    from tillpoint.operators import audits
+
+    ts = datetime(2026, 12, 30, 10)
+    hot = hot_df(spark, [
+        hot_row("a", ts, "1.00", ins=datetime(2026, 12, 30, 10, 0, 1)),
+        hot_row("a", ts, "1.00", ins=datetime(2026, 12, 30, 10, 5, 0)),
+        hot_row("", datetime(1970, 1, 1), "0.00"),
+        hot_row("", datetime(1970, 1, 1), "0.00"),
+        hot_row("", datetime(1970, 1, 1), "0.00"),
+        hot_row("b", ts, "2.00"),
+    ])
+    dups = [(r["transaction_id"], r["copies"]) for r in audits.duplicate_transactions(hot).collect()]
+    assert dups == [("", 3), ("a", 2)]
+    cold = cold_df(spark, [cold_row("a", ts, 1.0), cold_row(None, ts, 1.0), cold_row("a", ts, 1.0)])
+    overlap = {r["date"].isoformat(): (r["hot_ids"], r["also_cold"]) for r in audits.tier_overlap(hot, cold).collect()}
+    assert overlap == {"2026-12-30": (2, 1), "1970-01-01": (1, 0)}
