@@ -63,3 +63,27 @@ def test_tiers_are_aggregated_before_the_federated_join(spark, sf0001):
     plan = _plan(batch.federated_revenue(spark, sf0001))
     join = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("HashJoin")
     assert "HashAggregate" in plan[join:]
+
+
+def test_each_message_is_parsed_once(spark, sf0001):
+    from tillpoint.operators import quality
+    from tillpoint.sources import envelope
+    from tillpoint.sources.tables import read_table
+
+    messages = read_table(spark, sf0001, "pos_messages")
+    strict = envelope.decode_envelope_strict(messages)
+    checked = envelope.validate_transactions(messages)
+    good, broken = quality.split_broken(messages)
+    frames = [
+        envelope.decode_envelope(messages),
+        strict,
+        envelope.accepted_rows(strict),
+        envelope.rejected_rows(strict),
+        checked,
+        envelope.valid_records(checked),
+        envelope.invalid_records(checked),
+        good,
+        broken,
+    ]
+    for df in frames:
+        assert _plan(df).count("parseJson") == 1
