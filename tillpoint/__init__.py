@@ -11,10 +11,13 @@ Layout:
 * ``tillpoint.schema``      canonical schemas, enum domains, the wire envelope
 * ``tillpoint.session``     session settings and shared work folders
 * ``tillpoint.functions``   column expressions (time, money, JSON fields)
-* ``tillpoint.sources``     readers and writers of tables, envelopes, archives
-* ``tillpoint.operators``   DataFrame -> DataFrame transformations
-* ``tillpoint.streaming``   Structured Streaming jobs
-* ``tillpoint.plans``       runnable jobs that read tables from a folder
+* ``tillpoint.sources``     readers and writers of tables, envelopes, the hot
+                            table, archive and history, range scans, exports
+* ``tillpoint.operators``   DataFrame -> DataFrame transformations: quality,
+                            filters, rollups, KPIs, tiers, metrics, audits
+* ``tillpoint.streaming``   Structured Streaming sinks, compaction, ready jobs
+* ``tillpoint.plans``       runnable jobs that read tables from a folder, the
+                            dashboard refresh, SQL views and reference SQL
 """
 
 __version__ = "0.1.0"
