@@ -25,7 +25,7 @@ MAX_REPEATS = 3
 #: Words in a block at most; small corpora get smaller blocks so that shares stay exact.
 BLOCK_WORDS = 256
 _LEAST_SLOTS = 1 << 15
-_CELL_ROWS = 1 << 14
+_CELL_ROWS = 1 << 11
 _GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 
