@@ -165,3 +165,18 @@ def test_integers_must_fit_their_columns(spark):
     rows = _by_offset(envelope.decode_envelope_strict(_messages(spark, raws)))
     assert not rows[0]["accepted"] and "quantity" in rows[0]["error"]
     assert not rows[1]["accepted"] and "timestamp" in rows[1]["error"]
+
+
+def test_text_after_a_document_makes_it_invalid(spark):
+    texts = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}}', "1 2", "1,2", "[1] ]", "", "null", " [1] ", '"x"', '{"a":"]"}', None]
+    got = envelope.parse_messages(_messages(spark, texts)).orderBy("msg_offset").select(F.col("_v").isNotNull()).collect()
+    assert [r[0] for r in got] == [False] * 7 + [True] * 4 + [False]
+    assert envelope.decode_envelope(_messages(spark, texts)).count() == 4
+
+
+def test_times_out_of_range_are_defaulted_or_rejected(spark):
+    nanos = _messages(spark, [_env(timestamp=1798156950345000000), _env(timestamp=1798156950345000)])
+    hot = envelope.decode_envelope(nanos).orderBy("msg_offset").select(F.unix_millis("timestamp")).collect()
+    assert [r[0] for r in hot] == [0, 1798156950345000]
+    strict = envelope.decode_envelope_strict(nanos).orderBy("msg_offset").select("accepted", "error").collect()
+    assert [r["accepted"] for r in strict] == [False, True] and "timestamp" in strict[0]["error"]

@@ -345,3 +345,25 @@ def test_audits_on_built_rows(spark):
     cold = cold_df(spark, [cold_row("a", ts, 1.0), cold_row(None, ts, 1.0), cold_row("a", ts, 1.0)])
     overlap = {r["date"].isoformat(): (r["hot_ids"], r["also_cold"]) for r in audits.tier_overlap(hot, cold).collect()}
     assert overlap == {"2026-12-30": (2, 1), "1970-01-01": (1, 0)}
+
+
+def test_backlog_of_many_groups(spark):
+    messages = spark.createDataFrame([(0, 9), (1, 4)], "msg_partition int, msg_offset bigint")
+    commits = spark.range(12_000).select(
+        F.concat(F.lit("g"), "id").alias("group_id"), F.lit(0).alias("msg_partition"), F.lit(4).cast("long").alias("committed_offset")
+    )
+    got = kpis.consumer_backlog(messages, commits, limit=5)
+    assert got.count() == 24_000
+    assert {tuple(r) for r in got.where("group_id = 'g7'").collect()} == {("g7", 0, 6, True), ("g7", 1, 5, False)}
+
+
+def test_huge_amounts_are_missing_amounts(spark):
+    lines = spark.createDataFrame([(1, 2, 1e15), (2, 2, 1000.0)], "line_id bigint, quantity int, list_price double")
+    assert [r[0] for r in pricing.price_lines(lines).orderBy("line_id").select("total_amount").collect()] == [None, Decimal("2000.00")]
+    cold = cold_df(spark, [cold_row("a", datetime(2026, 12, 1), 1e14), cold_row("b", datetime(2026, 12, 1), 5.0)])
+    assert tiers.conform_tier(cold).agg(F.sum("total_amount")).first()[0] == Decimal("5.00")
+
+
+def test_unlisted_regions_are_published(spark):
+    row = spark.createDataFrame([("Milk", 1, 10.0, "XX", "kiosk")], "product_name string, quantity int, list_price double, region string, store_type string")
+    assert pricing.publish_checks(row).first()["reasons"] == []

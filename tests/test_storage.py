@@ -201,3 +201,39 @@ def test_expiry_of_a_streamed_hot_table(spark, sf001, scratch_dir):
     hot.write_hot(rows.where(F.col("quantity") % 2 != 0), root, batch_id=1)
     _, kept = hot.expire_hot_table(spark, root, "2026-12-31 23:59:59")
     assert _bag_equal(kept, hot.retained(rows, "2026-12-31 23:59:59"))
+
+
+def test_repeated_history_loads_add_only_new_rows(spark, scratch_dir):
+    def row(offset, hour):
+        return (0, offset, f"t{offset}", "p", "s", "n", "dairy", 1, 1.0, 1.0, "HN", "x", datetime(2026, 12, 3, hour))
+
+    schema = "msg_partition int, msg_offset bigint, " + ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY.fields if f.name in TX_COLUMNS
+    )
+    path = f"{scratch_dir}/history"
+    topic = [row(0, 1), row(1, 9), row(2, 20)]
+
+    def load(as_of):
+        stamp = history.load_history(spark.createDataFrame(topic, schema), path, as_of)
+        cold = history.read_history(spark, path)
+        return {r[0] for r in cold.where(F.col("committed_at") == F.lit(stamp)).select("transaction_id").collect()}
+
+    assert load("2026-12-04 12:00:00") == {"t0", "t1"}
+    assert load("2026-12-04 12:00:00") == set()
+    topic += [row(3, 2), row(4, 23)]  # one late event, one still hot
+    assert load("2026-12-04 12:00:00") == {"t3"}
+    assert load("2026-12-04 22:00:00") == {"t2"}
+    assert history.read_history(spark, path).count() == 4
+    assert history.scan_tier(spark, path, "2026-12-03 00:00:00", "2026-12-03 09:00:00").count() == 2
+
+
+def test_expiry_keeps_months_beyond_any_date(spark, scratch_dir):
+    old, new = datetime(2026, 1, 5), datetime(2026, 12, 5)
+    row = lambda t, ts: (t, "p", "s", "n", "dairy", 1, Decimal("1.00"), Decimal("1.00"), "HN", "x", ts, new)
+    rows = spark.createDataFrame([row("old", old), row("new", new), row("far", new)], HOT)
+    # A microsecond value sent as milliseconds.
+    far = F.when(F.col("transaction_id") == "far", F.timestamp_millis(F.lit(1798156950345000))).otherwise(F.col("timestamp"))
+    root = f"{scratch_dir}/hot"
+    hot.write_hot(rows.withColumn("timestamp", far), root)
+    _, kept = hot.expire_hot_table(spark, root, "2026-12-31 23:59:59")
+    assert {r[0] for r in kept.select("transaction_id").collect()} == {"new", "far"}

@@ -1,7 +1,7 @@
 """Typed access to JSON fields through Spark's VARIANT type.
 
-A message is parsed once with ``try_parse_json`` (null exactly when the text is
-not a valid JSON document). Members are then read by casting the variant to a
+A message is parsed once (null exactly when the text is not a valid JSON
+document). Members are then read by casting the variant to a
 struct of variant fields, so each member keeps its JSON type: a quantity sent
 as ``"3"`` is text, not a number, and can be told apart from ``3``.
 """
@@ -18,8 +18,21 @@ FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
 
 def parse(raw: Column | str) -> Column:
-    """Variant of a JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(raw) if isinstance(raw, str) else raw)
+    """Variant of a JSON text; null when the text is not one valid JSON document.
+
+    The parser stops after the first value and ignores what follows it. So the
+    text is parsed as the first element of an array that ends with the text's own
+    hash: only if exactly one document stands before the hash is it the second
+    element. The array is bound to a lambda variable, which keeps one parse.
+    """
+    text = F.col(raw) if isinstance(raw, str) else raw
+    end = F.xxhash64(text).cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    whole = F.transform(
+        F.array(framed),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == end, F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return F.get(whole, F.lit(0))
 
 
 def object_fields(v: Column, path: str, names: Iterable[str]) -> Column:

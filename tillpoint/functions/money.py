@@ -31,7 +31,8 @@ def conform_money(col: Column | str) -> Column:
     away from zero. That can only differ from the cast when ``x * 100`` lies
     within a few units in the last place of a half cent (or is too large to be
     exact); those rows, and only those, take the cast. NaN and infinities are
-    not amounts and become null, like a missing amount.
+    not amounts and become null, like a missing amount; so does an amount too large
+    for the column.
     """
     x = _col(col)
     cents = x * F.lit(100.0)
@@ -43,7 +44,7 @@ def conform_money(col: Column | str) -> Column:
     not_amount = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return (
         F.when(not_amount, F.lit(None).cast(MONEY))
-        .when(near_half | (F.abs(x) >= F.lit(1e12)), x.cast(MONEY))
+        .when(near_half | (F.abs(x) >= F.lit(1e12)), x.try_cast(MONEY))
         .otherwise(fast)
     )
 

@@ -244,27 +244,18 @@ def lag_breaches(hot: DataFrame, threshold_s: float = 30) -> DataFrame:
     )
 
 
-# Consumer groups are one per downstream system; more than this is a misuse.
-MAX_CONSUMER_GROUPS = 10_000
-
-
 def consumer_backlog(messages: DataFrame, commits: DataFrame, limit: int = 10000) -> DataFrame:
     """Unconsumed messages per consumer group and topic partition.
 
     produced = greatest offset + 1 per partition; committed = greatest committed
     offset of the group on that partition (0 if none). Both sides are reduced to
     one row per partition (and group) before they meet. Every group is paired
-    with every partition through the list of group ids, whose size is checked
-    before it is attached to the partition rows.
+    with every partition: the topic's partitions, which its configuration bounds,
+    travel as one list to each distinct group.
     """
-    produced = messages.groupBy("msg_partition").agg(
-        (F.max("msg_offset") + 1).alias("produced")
-    )
-    names = commits.select("group_id").distinct()
-    if names.limit(MAX_CONSUMER_GROUPS + 1).count() > MAX_CONSUMER_GROUPS:
-        raise ValueError(f"more than {MAX_CONSUMER_GROUPS} consumer groups")
-    groups = names.select(F.collect_list("group_id")).scalar()
-    grid = produced.select(F.explode(groups).alias("group_id"), "msg_partition", "produced")
+    produced = messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("produced"))
+    partitions = produced.select(F.collect_list(F.struct("msg_partition", "produced"))).scalar()
+    grid = commits.select("group_id").distinct().select("group_id", F.inline(partitions))
     committed = commits.groupBy("group_id", "msg_partition").agg(
         F.max("committed_offset").alias("committed")
     )

@@ -185,9 +185,15 @@ def query_preaggregate(
     measures: Sequence[str],
     dimensions: Sequence[str] = (),
     where: Column | str | None = None,
+    grain: str | None = None,
 ) -> DataFrame:
-    """Answer :func:`metric_query` from a pre-aggregate instead of raw rows."""
+    """Answer :func:`metric_query` from an hourly pre-aggregate instead of raw rows.
+
+    Names may be given in any spelling that :func:`metric_query` takes. With a
+    ``grain`` (hour, day, month...) rows are also grouped into ``time`` buckets.
+    """
     rows = pre if where is None else pre.where(where)
-    return rows.groupBy(*[F.col(d) for d in dimensions]).agg(
+    buckets = [truncate(grain, "hour").alias("time")] if grain else []
+    return rows.groupBy(*buckets, *[F.col(ALIASES.get(d, d)).alias(d) for d in dimensions]).agg(
         *_measure_cols(measures, PREAGG_MEASURES)
     )

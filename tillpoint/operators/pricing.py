@@ -5,61 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.schema import ENUM_DOMAINS, MONEY
+from tillpoint.schema import MONEY
 
 # Prices are quoted in steps of 500 VND.
 PRICE_TICK = 500
-# Largest catalog that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def price_lines(lines: DataFrame, tick: int = PRICE_TICK) -> DataFrame:
     """Snap ``list_price`` to the nearest tick (halves to even) and derive totals.
 
-    A null price gives a null unit price and total; a null quantity a null total.
+    A null price gives a null unit price and total; a null quantity a null total;
+    so do amounts too large for the column.
     """
-    unit = (F.bround(F.col("list_price") / F.lit(float(tick)), 0) * F.lit(tick)).cast(MONEY)
+    unit = (F.bround(F.col("list_price") / F.lit(float(tick)), 0) * F.lit(tick)).try_cast(MONEY)
     return lines.withColumn("unit_price", unit).withColumn(
-        "total_amount", (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+        "total_amount", (F.col("quantity") * F.col("unit_price")).try_cast(MONEY)
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows; above the limit the frame is
-    returned unmarked and the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach name, category and price band by exact product id; keep every line."""
     cat = catalog.select("product_id", "product_name", "category", "min_price", "max_price")
-    return lines.join(broadcast_if_small(cat), "product_id", "left")
+    return lines.join(cat, "product_id", "left")
 
 
 def publish_checks(priced: DataFrame) -> DataFrame:
     """Priced, enriched lines with ``reasons``: why a line may not be published.
 
-    A line needs a catalog match, a quantity and a list price; the region and
-    store type must lie in their domains.
+    A line needs a catalog match, a quantity and a list price. Region and store
+    type are passed on as given.
     """
     reasons = F.array_compact(
         F.array(
             F.when(F.col("product_name").isNull(), F.lit("unknown product_id")),
             F.when(F.col("quantity").isNull(), F.lit("missing quantity")),
             F.when(F.col("list_price").isNull(), F.lit("missing list_price")),
-            F.when(
-                ~F.coalesce(F.col("region").isin(*ENUM_DOMAINS["region"]), F.lit(False)),
-                F.lit("invalid region"),
-            ),
-            F.when(
-                ~F.coalesce(F.col("store_type").isin(*ENUM_DOMAINS["store_type"]), F.lit(False)),
-                F.lit("invalid store_type"),
-            ),
         )
     )
     return priced.withColumn("reasons", reasons)

@@ -50,12 +50,12 @@ def load_history(
 
     The archive holds exactly the messages accepted by strict decoding, so the
     load takes those rows from the topic table and appends the ones before the
-    cut-off to a history table partitioned by region and category, stamped
-    with one commit time. Returns the rows of this load, read back.
+    cut-off that no earlier load into ``store_dir`` has taken, stamped with one
+    commit time. Returns the rows of this load, read back.
     """
     root = _store(spark, store_dir, "load_history")
     strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
-    archived = envelope.accepted_rows(strict).select(*TX_COLUMNS)
+    archived = envelope.accepted_rows(strict)
     stamp = history.load_history(archived, f"{root}/history", as_of)
     cold = history.read_history(spark, f"{root}/history")
     return history.history_columns(cold.where(F.col("committed_at") == F.lit(stamp)))

@@ -35,6 +35,7 @@ from tillpoint.schema import (
 )
 
 KEY = ("msg_partition", "msg_offset")
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def envelope_value() -> Column:
@@ -115,8 +116,14 @@ def _typed_ok(name: str) -> Column:
     if name in MONEY_FIELDS:
         return J.is_number(m)
     # An integer must also fit its column (int for quantity, bigint for time).
-    fits = J.as_type(m, "int" if name == "quantity" else "bigint").isNotNull()
-    return J.is_integer(m) & fits
+    value = J.as_type(m, "int") if name == "quantity" else _millis_in_range(m)
+    return J.is_integer(m) & value.isNotNull()
+
+
+def _millis_in_range(member: Column) -> Column:
+    """Epoch milliseconds that a timestamp can hold (it counts microseconds); else null."""
+    millis = J.as_type(member, "bigint")
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), millis)
 
 
 def _lenient_value(name: str) -> Column:
@@ -129,7 +136,7 @@ def _lenient_value(name: str) -> Column:
         )
     if name == "quantity":
         return F.coalesce(F.when(J.is_number(m), J.as_type(m, "int")), F.lit(0))
-    millis = F.coalesce(F.when(J.is_number(m), J.as_type(m, "bigint")), F.lit(0).cast("bigint"))
+    millis = F.coalesce(F.when(J.is_number(m), _millis_in_range(m)), F.lit(0).cast("bigint"))
     return F.timestamp_millis(millis)
 
 
@@ -141,7 +148,7 @@ def _strict_value(name: str) -> Column:
         return J.as_type(m, "double")
     if name == "quantity":
         return J.as_type(m, "int")
-    return F.timestamp_millis(J.as_type(m, "bigint"))
+    return F.timestamp_millis(_millis_in_range(m))
 
 
 def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = KEY) -> DataFrame:

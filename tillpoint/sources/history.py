@@ -6,9 +6,9 @@ Rows keep all their values in the data files; partition folders are derived
 copies (``p_region``, ``p_category``, ``p_day``), so a null or an empty region
 and text with odd case or spaces read back exactly as stored.
 
-Layouts: by region and category (the default, matching per-region reports),
-by region and UTC event day, or by event day alone; the latter two let
-time-range scans skip folders.
+Layouts: by region and category, matching per-region reports; the same with UTC
+event days below (used by loads); by region and day; or by day alone. Those with
+days let time-range scans skip folders.
 A table whose layout changed is read one layout at a time and unioned.
 """
 
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.timefns import instant
 from tillpoint.schema import HISTORY, HISTORY_COLUMNS, TX_COLUMNS
+from tillpoint.sources import store
 
 LAYOUTS = {
     "region_category": ("p_region", "p_category"),
+    "region_category_day": ("p_region", "p_category", "p_day"),
     "region_day": ("p_region", "p_day"),
     "day": ("p_day",),
 }
@@ -68,29 +70,54 @@ def history_columns(df: DataFrame) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
 
+LOADS_SCHEMA = "committed_at timestamp, cut timestamp, msg_partition int, next_offset bigint"
+
+
 def load_history(
     archive: DataFrame,
     path: str,
     as_of: str | datetime,
     hot_days: int = 1,
     committed_at: datetime | None = None,
-    layout: str = "region_category",
+    layout: str = "region_category_day",
 ) -> datetime:
-    """Load archived rows older than the hot cut-off into the cold table.
-
-    Every row of the load gets the same ``committed_at`` (the load's commit
-    instant, chosen once on the Spark driver); ``channel`` is null for archive loads.
-    Returns that commit instant so callers can read back exactly this load.
+    """Load archived rows older than the hot cut-off that no earlier load has taken.
+
+    ``archive`` has the topic key (``msg_partition``, ``msg_offset``) beside the
+    transaction. Each load notes its cut-off and the offsets it has seen in
+    ``<path>_loads``, so a repeated load adds nothing, and the next one takes the
+    rows that have aged past the cut-off since then and late events in newer
+    messages. Cut-offs may not go back. An archive without the key can't be told
+    apart from earlier loads and is loaded whole.
+
+    Every row of the load gets the same ``committed_at``, later than that of any
+    earlier load; ``channel`` is null for archive loads. Returns that commit
+    instant so callers can read back exactly this load.
     """
-    cut = instant(as_of) - timedelta(days=hot_days)
-    stamp = committed_at or datetime.now(timezone.utc).replace(microsecond=0)
-    rows = archive.where(F.col("timestamp") < F.lit(cut)).select(
-        *TX_COLUMNS,
-        F.lit(instant(stamp)).alias("committed_at"),
-        F.lit(None).cast("string").alias("channel"),
-    )
+    spark = archive.sparkSession
+    cut = F.lit(instant(as_of) - timedelta(days=hot_days))
+    log = f"{path.rstrip('/')}_loads"
+    stamp = instant(committed_at or datetime.now(timezone.utc))
+    keyed, seen = {"msg_partition", "msg_offset"} <= set(archive.columns), None
+    if keyed and store.list_dirs(spark, log):
+        loads = spark.read.schema(LOADS_SCHEMA).parquet(log)
+        last, back = loads.agg(F.unix_micros(F.max("committed_at")), F.max("cut") > cut).first()
+        if back:
+            raise ValueError("an earlier load already went past this cut-off")
+        stamp = max(stamp, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last + 1))
+        seen = loads.groupBy("msg_partition").agg(F.max("next_offset").alias("_next"), F.max("cut").alias("_cut"))
+    rows = archive.where(F.col("timestamp") < cut)
+    if seen is not None:
+        taken = (F.col("msg_offset") < F.col("_next")) & (F.col("timestamp") < F.col("_cut"))
+        rows = rows.join(seen, "msg_partition", "left").where(~F.coalesce(taken, F.lit(False)))
+    rows = rows.select(*TX_COLUMNS, F.lit(stamp).alias("committed_at"), F.lit(None).cast("string").alias("channel"))
     write_history(rows, path, layout)
-    return instant(stamp)
+    if not keyed:
+        return stamp
+    offsets = archive.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+    noted = offsets.select(F.lit(stamp).alias("committed_at"), cut.alias("cut"), "msg_partition", "next_offset")
+    noted.write.mode("errorifexists").parquet(f"{log}/load={stamp:%Y%m%dT%H%M%S%f}")
+    return stamp
 
 
 def read_as_of(history: DataFrame, commit_time: str | datetime) -> DataFrame:
