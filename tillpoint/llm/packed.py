@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = "__chunk"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
+_POWERS_STEP = 1 << 19
+#: Powers kept in this process; one table serves every shorter text.
+_longest = _POWERS_STEP
 
 
 class Texts(NamedTuple):
@@ -85,7 +88,7 @@ def text_column(data: np.ndarray, offsets: np.ndarray, missing: np.ndarray) -> p
     ).cast(pa.string())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -94,7 +97,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the rolling hash's base and of its inverse, at least ``n`` of each."""
-    return _powers(1 << max(16, int(n).bit_length()))
+    global _longest
+    _longest = max(_longest, -(-n // _POWERS_STEP) * _POWERS_STEP)
+    return _powers(_longest)
 
 
 def mix(code: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ _UNIGRAM, _BPE = 1, 2
 #: Characters encoded at once; the encodings take many times their room.
 _BATCH_CHARS = 1 << 18
 #: Bytes of text whose distinct words are encoded once.
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 _LINE_WORDS = 1 << 12
 
 
@@ -78,6 +77,7 @@ class _Codec:
 
     def __init__(self, model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         self.ours, self.original = build_tokenizer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules, pieces = proto.normalizer_spec, list(proto.pieces)
@@ -87,16 +87,20 @@ class _Codec:
         shown = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else p.piece.replace(MARKER, " ").encode() for p in pieces]
         self.shown = pa.array(shown, pa.large_binary())
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the original library has the same."""
-        ids = [e.ids for part in _slices(texts) for e in self.ours.encode_batch_fast(part, add_special_tokens=False)]
-        return ids, [a == b for a, b in zip(ids, self.original.encode(texts, num_threads=1), strict=True)]
+        ids, same = [], []
+        for part in _slices(texts):
+            ours = [e.ids for e in self.ours.encode_batch_fast(part, add_special_tokens=False)]
+            same += [a == b for a, b in zip(ours, self.original.encode(part, num_threads=1), strict=True)]
+            ids += [np.array(x, np.int32) for x in ours]
+        return ids, same
 
     def whole(self, texts: list[str]) -> pa.Table:
         """Encode texts as they are."""
         ids, matches = self.encode(texts)
-        back = self.ours.decode_batch(ids, skip_special_tokens=False)
-        decodes = [b == t or b == self.original.decode(i) for b, t, i in zip(back, texts, ids, strict=True)]
+        back = [self.ours.decode(i.tolist(), skip_special_tokens=False) for i in ids]
+        decodes = [b == t or b == self.original.decode(i.tolist()) for b, t, i in zip(back, texts, ids, strict=True)]
         return _coded(pa.array(ids, pa.list_(pa.int32())), pa.array(back, pa.string()), pa.array(decodes, pa.bool_()), pa.array(matches, pa.bool_()))
 
     def words(self, texts: pa.Array) -> pa.Table:
@@ -106,8 +110,7 @@ class _Codec:
         distinct = coded.dictionary.to_pylist()
         lines = [" ".join(distinct[i : i + _LINE_WORDS]) for i in range(0, len(distinct), _LINE_WORDS)]
         encoded, same = self.encode(lines)
-        line_sizes = [len(x) for x in encoded]
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, sum(line_sizes))
+        flat = np.concatenate(encoded)
         starts = np.flatnonzero(self.starts_word[flat])
         sizes = np.diff(np.r_[starts, len(flat)])
         good = np.repeat(same, [min(_LINE_WORDS, len(distinct) - i) for i in range(0, len(distinct), _LINE_WORDS)])
@@ -166,6 +169,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
                 if pc.any(chosen).as_py():
                     coded = encode(texts.filter(chosen))
                     yield from coded.add_column(0, "row", [batch["row"].slice(a, b - a).filter(chosen)]).combine_chunks().to_batches()
+        pa.default_memory_pool().release_unused()
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:

@@ -5,7 +5,9 @@ Further measures are judged against the documents' own kind: one mergeable
 quantile sketch per language and source holds the measure's distribution, and a
 document is rejected only where it lies far beyond the bulk of its group. Groups
 with few documents use their language's merged sketch, rare languages that of
-the whole corpus.
+the whole corpus. Sketches estimate quantiles with a small random error, so a
+document right at a threshold may be judged differently in another run; within a
+run every document meets the same thresholds.
 """
 
 from __future__ import annotations
