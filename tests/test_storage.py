@@ -237,3 +237,18 @@ def test_expiry_keeps_months_beyond_any_date(spark, scratch_dir):
     hot.write_hot(rows.withColumn("timestamp", far), root)
     _, kept = hot.expire_hot_table(spark, root, "2026-12-31 23:59:59")
     assert {r[0] for r in kept.select("transaction_id").collect()} == {"new", "far"}
+
+
+def test_error_outputs_hold_every_rejected_message(spark, sf0001, scratch_dir):
+    from tillpoint.plans import batch
+
+    jobs = {"accepted": batch.decode_envelope_strict, "valid": batch.validate_transactions, "broken": batch.split_broken}
+    for flag, job in jobs.items():
+        path = f"{scratch_dir}/{flag}"
+        rows = job(spark, sf0001, store_dir=path)
+        for value in ("true", "false"):
+            stored = spark.read.parquet(f"{path}/{flag}={value}").count()
+            assert stored == rows.where(f"{flag} = {value}").count() > 0
+    valid = spark.read.parquet(f"{scratch_dir}/valid/valid=true")
+    assert set(TX_COLUMNS) <= set(valid.columns)
+    assert "raw" in spark.read.parquet(f"{scratch_dir}/broken/broken=true").columns

@@ -23,7 +23,8 @@ from tillpoint.operators.quality import (
 from tillpoint.operators.quality import stamp_insert_time as _stamp
 from tillpoint.plans import defaults as D
 from tillpoint.schema import TX_COLUMNS
-from tillpoint.sources import envelope
+from tillpoint.session import work_dir
+from tillpoint.sources import envelope, store
 from tillpoint.sources.tables import read_table, spread
 
 
@@ -56,20 +57,36 @@ def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return envelope.decode_envelope(_messages(spark, folder))
 
 
-def decode_envelope_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict decode of every topic message with ``accepted`` and ``error``."""
-    return envelope.decode_envelope_strict(_messages(spark, folder))
+def decode_envelope_strict(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Strict decode of every topic message with ``accepted`` and ``error``.
 
+    Rejected messages are written to the folder ``accepted=false`` of the output.
+    """
+    strict = envelope.decode_envelope_strict(_messages(spark, folder))
+    return store.write_routed(strict, "accepted", store_dir or work_dir(spark, "decode_envelope_strict"))
 
-def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Field and enum validation of every valid-JSON message."""
+
+def validate_transactions(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Field and enum validation of every valid-JSON message.
+
+    Valid records are written typed to the folder ``valid=true`` of the output,
+    invalid ones with their failing fields to ``valid=false``.
+    """
     checked = envelope.validate_transactions(_messages(spark, folder))
-    return checked.select("msg_partition", "msg_offset", "valid", "errors")
+    routed = store.write_routed(checked, "valid", store_dir or work_dir(spark, "validate_transactions"))
+    return routed.select("msg_partition", "msg_offset", "valid", "errors")
 
 
-def split_broken(spark: SparkSession, folder: str) -> DataFrame:
-    """Broken-JSON flags of every message; fails when a block is over budget."""
-    flagged = flag_broken(_messages(spark, folder))
+def split_broken(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Broken-JSON flags of every message; fails when a block is over budget.
+
+    Messages are written once, broken ones set aside in the folder
+    ``broken=true`` of the output, and the budget is checked on what was written
+    before anything is returned.
+    """
+    flagged = store.write_routed(
+        flag_broken(_messages(spark, folder)), "broken", store_dir or work_dir(spark, "split_broken")
+    )
     block = F.floor(F.col("msg_offset") / F.lit(BLOCK_SIZE))
     check_broken_budget(flagged, [F.col("msg_partition"), block], BROKEN_BUDGET)
     return flagged.select("msg_partition", "msg_offset", "broken")

@@ -56,6 +56,16 @@ def write_generation(df: DataFrame, root: str, partition_by: tuple[str, ...] = (
     return path
 
 
+def write_routed(df: DataFrame, flag: str, path: str) -> DataFrame:
+    """Write rows once, with a folder for each value of the boolean ``flag``; read them back.
+
+    Consumers of one kind of rows read only its folder, and no row is computed
+    twice to tell the kinds apart.
+    """
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def latest_generation(spark: SparkSession, root: str) -> str | None:
     """The newest complete generation of the table at ``root``, if any."""
     for name in reversed(list_dirs(spark, root)):
