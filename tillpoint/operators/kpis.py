@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.money import mean_rounded_half_even, sum_money
@@ -265,3 +265,76 @@ def consumer_backlog(messages: DataFrame, commits: DataFrame, limit: int = 10000
         .select("group_id", "msg_partition", backlog.alias("backlog"))
         .withColumn("breach", F.col("backlog") > F.lit(limit))
     )
+
+
+#: Offsets of a topic partition that are matched with commits together.
+_OFFSET_BLOCK = 1 << 16
+
+
+def consumer_delay(messages: DataFrame, commits: DataFrame, limit_s: float = 60) -> DataFrame:
+    """Per consumer group and publication hour: how long messages waited for their commit.
+
+    A commit consumes all earlier offsets of its partition, so a group's commits
+    cut a partition into stretches of offsets with one commit time each: the
+    earliest of all commits at or beyond the stretch's end. Stretches and
+    messages meet in blocks of offsets, so a busy partition is spread over many
+    tasks. Every group has a row for every hour with messages; those it has not
+    consumed are ``pending``.
+    """
+    by_offset = Window.partitionBy("group_id", "msg_partition").orderBy("committed_offset")
+    commit_time = F.min("committed_at").alias("committed_at")
+    stretches = (
+        commits.groupBy("group_id", "msg_partition", "committed_offset")
+        .agg(commit_time)
+        .select(
+            "group_id",
+            "msg_partition",
+            F.coalesce(F.lag("committed_offset").over(by_offset), F.lit(0)).alias("first"),
+            (F.col("committed_offset") - 1).alias("last"),
+            F.min("committed_at").over(by_offset.rowsBetween(0, Window.unboundedFollowing)).alias("committed_at"),
+        )
+        .where(F.col("first") <= F.col("last"))
+    )
+    block = lambda offset: F.floor(F.col(offset) / F.lit(_OFFSET_BLOCK))
+    stretches = stretches.withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
+    placed = messages.select("msg_partition", "msg_offset", "published_at", block("msg_offset").alias("block"))
+    hour = F.date_trunc("hour", "published_at").alias("hour")
+    wait = F.unix_micros("committed_at") - F.unix_micros("published_at")
+    consumed = (
+        placed.join(stretches, ["msg_partition", "block"])
+        .where(F.col("msg_offset").between(F.col("first"), F.col("last")))
+        .groupBy("group_id", hour)
+        .agg(
+            F.count(F.lit(1)).alias("consumed"),
+            F.count_if(wait > F.lit(int(limit_s * 1_000_000))).alias("late"),
+            (F.avg(wait) / 1e6).alias("avg_delay"),
+            (F.max(wait) / 1e6).alias("max_delay"),
+        )
+    )
+    hours = messages.groupBy(hour).agg(F.count(F.lit(1)).alias("messages"))
+    # The result has a row for each group and hour, and so has this product of two small tables.
+    grid = commits.select("group_id").distinct().crossJoin(hours)
+    return grid.join(consumed, ["group_id", "hour"], "left").select(
+        "group_id",
+        "hour",
+        "messages",
+        (F.col("messages") - F.coalesce("consumed", _zero_long())).alias("pending"),
+        F.coalesce("late", _zero_long()).alias("late"),
+        "avg_delay",
+        "max_delay",
+    )
+
+
+def revenue_growth_by_region(hourly: DataFrame) -> DataFrame:
+    """Monthly revenue per region and its growth over the calendar month before.
+
+    ``growth`` is a fraction (0.25 is a quarter more); null without revenue in
+    the month before.
+    """
+    month = F.to_date(F.date_trunc("month", "hour")).alias("month")
+    monthly = hourly.groupBy("region", month).agg(sum_money("revenue").alias("revenue"))
+    before = Window.partitionBy("region").orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    monthly = monthly.withColumn("previous_revenue", F.when(adjacent, F.lag("revenue").over(before)))
+    ratio = F.try_divide(F.col("revenue").cast("double"), F.col("previous_revenue").cast("double"))
+    return monthly.withColumn("growth", ratio - 1)

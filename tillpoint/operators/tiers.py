@@ -31,10 +31,10 @@ def hot_columns(hot: DataFrame) -> DataFrame:
     return hot.select(*TX_COLUMNS)
 
 
-def conform_tier(cold: DataFrame) -> DataFrame:
+def conform_tier(cold: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project a cold tier to the eleven shared columns with hot-tier types.
 
-    Money becomes ``decimal(15,2)`` at the nearest cent (half away from zero);
+    ``keep`` names further columns to pass on as they are. Money becomes ``decimal(15,2)`` at the nearest cent (half away from zero);
     text is made valid UTF-8 (invalid bytes become U+FFFD); nulls are kept.
     """
     cols = []
@@ -49,7 +49,7 @@ def conform_tier(cold: DataFrame) -> DataFrame:
         else:
             c = c.cast("timestamp")
         cols.append(c.alias(name))
-    return cold.select(*cols)
+    return cold.select(*cols, *keep)
 
 
 def union_tiers(hot: DataFrame, cold: DataFrame) -> DataFrame:

@@ -350,3 +350,20 @@ def tier_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def metric_revenue_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
     """All-time revenue per store type over both tiers, largest first."""
     return metrics.metric_revenue_by(_cube(spark, folder), "store_type")
+
+
+def unique_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction of both tiers once, for totals without double counting."""
+    return audits.unique_transactions(_hot(spark, folder), _cold(spark, folder))
+
+
+def audit_till_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Wrong totals, unknown products and prices off the catalog's band, per till."""
+    return audits.audit_till_prices(_hot(spark, folder), read_table(spark, folder, "product_catalog"))
+
+
+def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which consumer groups committed messages late or not at all."""
+    return kpis.consumer_delay(
+        read_table(spark, folder, "pos_messages"), read_table(spark, folder, "consumer_commits")
+    )

@@ -409,6 +409,57 @@ SELECT store_type AS metric, CAST(sum(total_amount) AS DECIMAL(38,2)) AS value
 FROM {_CUBE} GROUP BY ALL ORDER BY value DESC, metric NULLS LAST
 """
 
+_TX11 = (
+    "pos_id, product_id, product_name, category, quantity, unit_price, "
+    "total_amount, region, store_type, ts"
+)
+
+UNIQUE_TRANSACTIONS = f"""
+WITH a AS (
+    SELECT *, 'hot' AS tier, it AS arrival FROM
+        (SELECT h.*, timezone('UTC', insert_time) AS it FROM (
+            SELECT transaction_id, {_TX11.replace(", ts", "")}, timezone('UTC', "timestamp") AS ts, insert_time
+            FROM pos_hot) h)
+), b AS (
+    SELECT transaction_id, {_TX11}, tier, arrival FROM a
+    UNION ALL
+    SELECT transaction_id, pos_id, product_id, product_name, category, quantity,
+           TRY_CAST(unit_price AS DECIMAL(15,2)), TRY_CAST(total_amount AS DECIMAL(15,2)),
+           region, store_type, timezone('UTC', "timestamp"), 'cold', timezone('UTC', committed_at)
+    FROM pos_history
+), r AS (
+    SELECT *, coalesce(transaction_id, '') = '' AS unnamed,
+           row_number() OVER (PARTITION BY transaction_id ORDER BY tier DESC, arrival,
+               {", ".join(f"{c.strip()} NULLS LAST" for c in _TX11.split(","))}) AS turn,
+           count(*) OVER (PARTITION BY transaction_id) AS n
+    FROM b
+)
+SELECT transaction_id, {_TX11}, tier, CASE WHEN unnamed THEN 1 ELSE n END AS copies
+FROM r WHERE unnamed OR turn = 1
+"""
+
+AUDIT_TILL_PRICES = """
+SELECT pos_id, count(*) AS lines,
+       count(*) FILTER (total_amount <> quantity * unit_price) AS wrong_totals,
+       CAST(sum(total_amount - quantity * unit_price) AS DECIMAL(38,2)) AS overcharged,
+       count(*) FILTER (c.product_id IS NULL) AS unknown_products,
+       count(*) FILTER (unit_price < min_price OR unit_price > max_price) AS off_band
+FROM pos_hot h LEFT JOIN product_catalog c ON c.product_id = h.product_id GROUP BY pos_id
+"""
+
+CONSUMER_DELAY = """
+WITH w AS (
+    SELECT g.group_id, date_trunc('hour', timezone('UTC', m.published_at)) AS hour,
+           (SELECT min(epoch_us(c.committed_at)) FROM consumer_commits c
+            WHERE c.group_id = g.group_id AND c.msg_partition = m.msg_partition
+              AND c.committed_offset > m.msg_offset) - epoch_us(m.published_at) AS wait
+    FROM pos_messages m, (SELECT DISTINCT group_id FROM consumer_commits) g
+)
+SELECT group_id, hour, count(*) AS messages, count(*) - count(wait) AS pending,
+       count(*) FILTER (wait > 60000000) AS late, avg(wait) / 1e6 AS avg_delay, max(wait) / 1e6 AS max_delay
+FROM w GROUP BY ALL
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, keyed by report name."""
