@@ -8,11 +8,15 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
+from tillpoint.operators import kpis, metrics, tiers
 from tillpoint.plans import storage
+from tillpoint.plans.defaults import NIGHTLY_LOADS
 from tillpoint.schema import HISTORY, HOT, TX_COLUMNS
-from tillpoint.sources import archive, envelope, export, history, hot, publish, store
+from tillpoint.sources import archive, envelope, export, history, hot, preaggregate, publish, store
 from tillpoint.sources.tables import read_table
 
 
@@ -252,3 +256,66 @@ def test_error_outputs_hold_every_rejected_message(spark, sf0001, scratch_dir):
     valid = spark.read.parquet(f"{scratch_dir}/valid/valid=true")
     assert set(TX_COLUMNS) <= set(valid.columns)
     assert "raw" in spark.read.parquet(f"{scratch_dir}/broken/broken=true").columns
+
+
+def test_nightly_loads_take_each_message_once(spark, sf001, scratch_dir):
+    cold = storage.nightly_history_load(spark, sf001, store_dir=scratch_dir)
+    strict = envelope.decode_envelope_strict(read_table(spark, sf001, "pos_messages"), keep=("published_at",))
+    # The first night by which a message is published and its event a day old takes it.
+    nights = F.array(*[F.lit(n).cast("timestamp") for n in NIGHTLY_LOADS])
+    due = F.filter(nights, lambda n: (F.col("published_at") < n) & (F.col("timestamp") < n - F.expr("INTERVAL 1 DAY")))
+    taken = envelope.accepted_rows(strict).withColumn("committed_at", F.get(due, 0)).where("committed_at is not null")
+    want = taken.select(*TX_COLUMNS, "committed_at", F.to_date("timestamp").alias("event_date"))
+    assert want.select("committed_at").distinct().count() > 1
+    assert _bag_equal(cold, want)
+
+
+def test_interrupted_nightly_load_is_not_read(spark, scratch_dir):
+    schema = HISTORY.fieldNames()[:11]
+    # A made-up sale, published ten minutes later.
+    sale = ("a", "p", "s", "n", "dairy", 1, 1.0, 1.0, "HCM", "x", datetime(2026, 12, 1, 10))
+    rows = spark.createDataFrame([sale], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY.fields[:11]))
+    rows = rows.select(*schema, F.lit(datetime(2026, 12, 1, 10, 10)).alias("published_at"))
+    history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-05 00:00:00")
+    os.makedirs(f"{scratch_dir}/cold/load=20261206T000000000000-aborted")
+    assert history.read_nightly(spark, f"{scratch_dir}/cold").count() == 1
+    history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-04 00:00:00")
+    history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-07 00:00:00")
+    assert history.read_nightly(spark, f"{scratch_dir}/cold").count() == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_report_from_refreshed_preaggregate_equals_raw_answer(spark, tables):
+    folder = f"{data_root()}/{tables}"
+    got = storage.refresh_preaggregate(spark, folder)
+    cube = tiers.union_tiers(read_table(spark, folder, "pos_hot"), read_table(spark, folder, "pos_history"))
+    measures = ["revenue", "units_sold", "transaction_count", "avg_basket_size"]
+    raw = metrics.metric_by_time(cube, measures, "month", ["region", "category"])
+    assert _bag_equal(got, raw.select(F.to_date("time").alias("month"), "region", "category", *measures))
+
+
+def test_preaggregate_refresh_run_twice_adds_nothing(spark, sf0001, scratch_dir):
+    rows = tiers.arrivals(read_table(spark, sf0001, "pos_hot"), read_table(spark, sf0001, "pos_history"))
+    for until in ("2026-12-01 00:00:00", "2026-12-01 00:00:00", "2028-01-01 00:00:00", "2027-06-01 00:00:00"):
+        preaggregate.refresh(rows, scratch_dir, until)
+    assert len(store.list_dirs(spark, scratch_dir)) == 2
+    assert preaggregate.read(spark, scratch_dir).agg(F.sum("transaction_count")).first()[0] == rows.count()
+
+
+def test_growth_compares_adjacent_months_only(spark):
+    hour = lambda month: datetime(2026, month, 5, 7)
+    # Made-up partial rows; March is missing in the north, and the south earned nothing in January.
+    rows = [("north", hour(1), 60), ("north", hour(1), 40), ("north", hour(2), 125), ("north", hour(4), 10), ("south", hour(1), 0), ("south", hour(2), 5)]
+    partials = spark.createDataFrame(rows, "region string, hour timestamp, revenue int")
+    got = {(r["region"], r["month"].month): (r["previous_revenue"], r["growth"]) for r in kpis.revenue_growth_by_region(partials).collect()}
+    assert got == {
+        ("north", 1): (None, None), ("north", 2): (100, 0.25), ("north", 4): (None, None),
+        ("south", 1): (None, None), ("south", 2): (0, None),
+    }
+
+
+def test_growth_report_is_the_same_however_much_is_compacted(spark, sf001):
+    partials = read_table(spark, sf001, "hourly_partials")
+    want = kpis.revenue_growth_by_region(partials)
+    for until in ("1970-01-01 00:00:00", "2026-12-01 00:00:00", "2030-01-01 00:00:00"):
+        assert _bag_equal(storage.revenue_growth_by_region(spark, sf001, until), want)

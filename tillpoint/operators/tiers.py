@@ -57,6 +57,13 @@ def union_tiers(hot: DataFrame, cold: DataFrame) -> DataFrame:
     return hot_columns(hot).unionByName(conform_tier(cold))
 
 
+def arrivals(hot: DataFrame, cold: DataFrame) -> DataFrame:
+    """:func:`union_tiers` with ``arrived_at``, the time each row reached its tier."""
+    recent = hot.select(*TX_COLUMNS, F.col("insert_time").alias("arrived_at"))
+    older = conform_tier(cold, keep=("committed_at",))
+    return recent.unionByName(older.withColumnRenamed("committed_at", "arrived_at"))
+
+
 def cut_off(as_of: str | datetime, hot_days: int = 1) -> datetime:
     """The instant where the hot tier takes over from the cold tier."""
     return instant(as_of) - timedelta(days=hot_days)

@@ -21,3 +21,7 @@ HISTORY_RANGE = ("2026-12-01 00:00:00", "2026-12-08 00:00:00")
 HISTORY_SCHEMA_CHANGE = "2026-11-01 00:00:00"
 # Arrival clock used when stamping rows in a replay.
 REPLAY_NOW = "2027-01-01 00:00:00.750"
+# Cut-offs of a week of nightly history loads.
+NIGHTLY_LOADS = tuple(f"2026-12-{day} 00:00:00" for day in range(26, 32)) + ("2027-01-01 00:00:00",)
+# Up to here rollups were compacted and the pre-aggregate built; later rows come on top.
+LAST_MAINTENANCE = "2026-12-01 00:00:00"

@@ -8,16 +8,18 @@ reflects what readers of the table will see and its lineage starts at the files.
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import metrics, pricing, rollups, tiers
+from tillpoint.functions.timefns import instant
+from tillpoint.operators import kpis, metrics, pricing, rollups, tiers
 from tillpoint.plans import defaults as D
 from tillpoint.schema import HOT, TX_COLUMNS
 from tillpoint.session import work_dir
-from tillpoint.sources import archive, envelope, export, history, hot, publish, store
+from tillpoint.sources import archive, envelope, export, history, hot, preaggregate, publish, store
 from tillpoint.sources.tables import read_table, spread
 
 
@@ -61,6 +63,26 @@ def load_history(
     return history.history_columns(cold.where(F.col("committed_at") == F.lit(stamp)))
 
 
+def nightly_history_load(
+    spark: SparkSession, folder: str, nights: tuple[str, ...] = D.NIGHTLY_LOADS, store_dir: str | None = None
+) -> DataFrame:
+    """Load the archive into the cold table night after night; return the table.
+
+    The archive is decoded once for all nights. The last load is repeated, as a
+    scheduler does after a lost reply; it adds nothing.
+    """
+    root = _store(spark, store_dir, "nightly_history_load")
+    messages = spread(read_table(spark, folder, "pos_messages"))
+    strict = envelope.decode_envelope_strict(messages, keep=("published_at",))
+    archived = f"{root}/accepted={uuid.uuid4().hex}"
+    envelope.accepted_rows(strict).write.parquet(archived)
+    accepted = spark.read.parquet(archived)
+    for night in (*nights, *nights[-1:]):
+        history.load_nightly(accepted, f"{root}/history", night)
+    cold = history.read_nightly(spark, f"{root}/history")
+    return cold.select(*TX_COLUMNS, "committed_at", F.to_date("timestamp").alias("event_date"))
+
+
 def compact_hourly_rollup(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Collapse hourly partial rows into one row per key, as a new generation."""
     root = f"{_store(spark, store_dir, 'compact_hourly_rollup')}/hourly_rollup"
@@ -99,6 +121,37 @@ def metric_preaggregate(spark: SparkSession, folder: str, store_dir: str | None
     return spark.read.parquet(path)
 
 
+def refresh_preaggregate(
+    spark: SparkSession, folder: str, built_until: str = D.LAST_MAINTENANCE, store_dir: str | None = None
+) -> DataFrame:
+    """Refresh the stored pre-aggregate with new arrivals; answer the monthly report from it.
+
+    Revenue, units, transactions and the average basket by month, region and
+    category come from the stored sums and counts alone.
+    """
+    root = f"{_store(spark, store_dir, 'refresh_preaggregate')}/preaggregate"
+    arrivals = tiers.arrivals(read_table(spark, folder, "pos_hot"), read_table(spark, folder, "pos_history"))
+    until = arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
+    everything = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=until + 1)
+    preaggregate.refresh(arrivals, root, built_until)
+    preaggregate.refresh(arrivals, root, everything)
+    measures = ["revenue", "units_sold", "transaction_count", "avg_basket_size"]
+    report = metrics.query_preaggregate(preaggregate.read(spark, root), measures, ["region", "category"], grain="month")
+    return report.select(F.to_date("time").alias("month"), "region", "category", *measures)
+
+
+def revenue_growth_by_region(
+    spark: SparkSession, folder: str, compacted_until: str = D.LAST_MAINTENANCE, store_dir: str | None = None
+) -> DataFrame:
+    """Monthly revenue growth per region from the compacted rollup and later partial rows."""
+    root = f"{_store(spark, store_dir, 'revenue_growth_by_region')}/hourly_rollup"
+    partials = read_table(spark, folder, "hourly_partials")
+    finished = F.col("hour") < F.lit(instant(compacted_until))
+    store.write_generation(rollups.compact_hourly(partials.where(finished)), root)
+    compacted = spark.read.parquet(store.latest_generation(spark, root))
+    return kpis.revenue_growth_by_region(compacted.unionByName(partials.where(~finished)))
+
+
 def export_json_lines(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Export the hot rows as JSON lines and read them back with the hot schema."""
     path = f"{_store(spark, store_dir, 'export_json_lines')}/pos_hot.jsonl"

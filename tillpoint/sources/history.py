@@ -14,9 +14,11 @@ A table whose layout changed is read one layout at a time and unioned.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.timefns import instant
@@ -120,6 +122,52 @@ def load_history(
     return stamp
 
 
+# Nightly loads. Each load is a folder of its own, named after its cut-off, which
+# readers see once it is complete; an interrupted one is never read.
+
+
+def _complete_loads(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of each complete load by its cut-off, oldest first."""
+    found = {}
+    for name in store.list_dirs(spark, root):
+        if name.startswith("load=") and store.exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[name.split("=", 1)[1].split("-")[0]] = f"{root}/{name}"
+    return found
+
+
+def load_nightly(archive: DataFrame, root: str, load_time: str | datetime, hot_days: int = 1) -> None:
+    """Append what a nightly load at ``load_time`` takes and no earlier load has taken.
+
+    ``archive`` has ``published_at`` beside the transaction. A load takes rows
+    published before ``load_time`` whose event lies more than ``hot_days`` before
+    it, so each load covers all that earlier ones did, and the last one's bounds
+    tell which rows are new, late events included. Running a load again, at once
+    or after later ones, changes nothing.
+    """
+    spark, root, time = archive.sparkSession, root.rstrip("/"), instant(load_time)
+    name, loads = f"{time:%Y%m%dT%H%M%S%f}", _complete_loads(archive.sparkSession, root)
+    if loads and max(loads) >= name:
+        return
+
+    def due(at: datetime) -> Column:
+        return (F.col("published_at") < F.lit(at)) & (F.col("timestamp") < F.lit(at - timedelta(days=hot_days)))
+
+    rows = archive.where(due(time))
+    if loads:
+        rows = rows.where(~due(datetime.strptime(max(loads), "%Y%m%dT%H%M%S%f").replace(tzinfo=timezone.utc)))
+    rows = rows.select(*TX_COLUMNS, F.lit(time).alias("committed_at"), F.lit(None).cast("string").alias("channel"))
+    write_history(rows, f"{root}/load={name}-{uuid.uuid4().hex[:8]}", "region_category_day")
+
+
+def read_nightly(spark: SparkSession, root: str) -> DataFrame:
+    """All complete loads of the cold table under ``root``."""
+    loads = list(_complete_loads(spark, root.rstrip("/")).values())
+    if not loads:
+        return spark.createDataFrame([], HISTORY)
+    frames = [history_columns(read_history(spark, path)) for path in loads]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_as_of(history: DataFrame, commit_time: str | datetime) -> DataFrame:
     """The append-only table as it stood at ``commit_time``."""
     return history.where(F.col("committed_at") <= F.lit(instant(commit_time)))
