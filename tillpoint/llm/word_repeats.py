@@ -43,14 +43,17 @@ class _Windows:
         self.doc = np.searchsorted(offsets, self.starts, side="right") - 1
         codes = packed.span_codes(packed.byte_prefix_codes(data), self.starts, self.ends)
         first = np.flatnonzero(self.doc[window - 1 :] == self.doc[: len(self.doc) - window + 1]) if len(codes) >= window else np.zeros(0, np.int64)
-        codes = packed.span_codes(packed.prefix_codes(codes), first, first + window)
+        words = codes
+        codes = packed.span_codes(packed.prefix_codes(words), first, first + window)
         order = np.argsort(codes, kind="stable")
         heads = packed.cuts(codes[order])
         self.first = first[order]  # word at which each window starts, equal windows together
         self.sizes = np.diff(np.r_[heads, len(order)])
         self.codes = codes[order[heads]]
         self.owner = self.doc[self.first[heads]]  # the earliest document that has the window
-        self.buckets = packed.buckets_of(self.codes, bits)
+        # The group comes from a second code, so its bits add to those compared within it.
+        prefix = self.first[heads]
+        self.buckets = packed.buckets_of(packed.span_codes(packed.prefix_codes(packed.mix(words)), prefix, prefix + window), bits)
         self.sent = np.lexsort((self.owner, self.buckets))
 
 
