@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import json
 
 import pytest
 
-from tillpoint.plans import batch
+from tillpoint.plans import batch, dashboards
+from tillpoint.sources import store
 
 
 def _plan(df) -> str:
@@ -87,3 +89,19 @@ def test_each_message_is_parsed_once(spark, sf0001):
     ]
     for df in frames:
         assert _plan(df).count("parseJson") == 1
+
+
+def test_dashboard_panels_equal_their_reports(spark, sf0001, scratch_dir):
+    """A refresh over kept totals gives the same panels as the reports over raw rows."""
+    for day in ("2026-12-20", "2026-12-31"):
+        as_of, totals = f"{day} 23:59:59", f"{scratch_dir}/totals"
+        rows = dashboards.refresh_dashboards(spark, sf0001, as_of, f"{scratch_dir}/{day}", totals).collect()
+        for name in ("metric_revenue", "metric_transactions", "metric_units", "revenue_today", "units_today"):
+            want = getattr(batch, name)(spark, sf0001, as_of).first()["value"]
+            got = [json.loads(r["row"])["value"] for r in rows if r["panel"] == name]
+            assert [float(x) for x in got] == [float(want)], name
+        for name in ("metric_revenue_by_category", "metric_revenue_by_region"):
+            want = {(r["metric"], float(r["value"] or 0)) for r in getattr(batch, name)(spark, sf0001).collect()}
+            got = [json.loads(r["row"]) for r in rows if r["panel"] == name]
+            assert {(x.get("metric"), float(x.get("value") or 0)) for x in got} == want
+    assert len(store.list_dirs(spark, totals)) == 2

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.money import sum_money
 from tillpoint.functions.timefns import day_bounds, instant
-from tillpoint.operators import filters, kpis, metrics, tiers
+from tillpoint.operators import filters, kpis, tiers
 from tillpoint.plans import defaults as D
 from tillpoint.session import work_dir
-from tillpoint.sources import export
+from tillpoint.sources import export, preaggregate
 from tillpoint.sources.tables import read_table
 
 LIVE_PANELS = (
@@ -46,6 +46,12 @@ SEMANTIC_PANELS = (
 )
 
 
+# Columns that the live panels read of today's rows.
+LIVE_COLUMNS = ("timestamp", "region", "category", "product_name", "quantity", "total_amount")
+# Shape of the sums behind the semantic panels.
+TOTALS = {"dimensions": ("region", "category"), "grain": "year"}
+
+
 def live_panels(today: DataFrame, hourly: DataFrame, as_of) -> dict[str, DataFrame]:
     """The eight live panels from today's hot rows and the hourly rollup."""
     start, end = day_bounds(as_of)
@@ -99,18 +105,30 @@ def _run_all(jobs: dict) -> None:
 
 
 def refresh_dashboards(
-    spark: SparkSession, folder: str, as_of: str = D.AS_OF, store_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    as_of: str = D.AS_OF,
+    store_dir: str | None = None,
+    totals_dir: str | None = None,
 ) -> DataFrame:
-    """Write all fourteen panels as JSON lines; return (panel, row) read back."""
+    """Write all fourteen panels as JSON lines; return (panel, row) read back.
+
+    ``totals_dir`` keeps the sums behind the semantic panels from one refresh to
+    the next, so a refresh reads raw rows of both tiers only from the day of the
+    last refresh on. Without it they are built anew.
+    """
     root = store_dir.rstrip("/") if store_dir else work_dir(spark, "refresh_dashboards")
     hot = read_table(spark, folder, "pos_hot")
-    cube = tiers.union_tiers(hot, read_table(spark, folder, "pos_history"))
-    inputs = {
-        "_today": filters.filter_day(hot, as_of),
-        "_semantic": metrics.metric_preaggregate(cube, ("region", "category"), grain="year"),
-    }
-    _run_all({name: (lambda df=df, name=name: df.write.parquet(f"{root}/{name}")) for name, df in inputs.items()})
-    today = spark.read.schema(hot.schema).parquet(f"{root}/_today")
+    arrivals = tiers.arrivals(hot, read_table(spark, folder, "pos_history"))
+    totals = totals_dir or f"{root}/_totals"
+    today = filters.filter_day(hot, as_of).select(*LIVE_COLUMNS)
+
+    def add_up() -> None:
+        preaggregate.refresh(arrivals, totals, day_bounds(as_of)[0], **TOTALS)
+        preaggregate.current(arrivals, totals, **TOTALS).write.parquet(f"{root}/_semantic")
+
+    _run_all({"_today": lambda: today.write.parquet(f"{root}/_today"), "_semantic": add_up})
+    today = spark.read.schema(today.schema).parquet(f"{root}/_today")
     pre = spark.read.parquet(f"{root}/_semantic")
 
     panels = {
