@@ -114,5 +114,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, i
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text, key = F.col("row")[text_col], F.coalesce(F.col("row")[id_col].cast("long"), F.lit(_NO_ID))
     rows = rows.withColumn("__id", key).withColumn("__code", F.xxhash64(text)).join(kept, ["__id", "__code"])
-    turn = F.row_number().over(Window.partitionBy("__id", "__code").orderBy(F.lit(0)))
-    return rows.withColumn("turn", turn).where("turn = 1").select("row.*")
+    return rows.dropDuplicates(["__id", "__code"]).select("row.*")
