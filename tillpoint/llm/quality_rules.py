@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint import session
 from tillpoint.llm.components import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -121,6 +122,10 @@ def keep_sound_documents(docs: DataFrame, text_col: str = "text", lang_col: str
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
     )
-    counted = with_counts(rows)
-    limits = thresholds(counted.select("lang", "source", "counts"), "lang", "source")
+    counted = with_counts(rows).drop("text")
+    # Counting costs far more than writing the rows once; the thresholds then read only the counts.
+    folder = session.work_dir(docs.sparkSession, "counted")
+    counted.write.parquet(folder)
+    counted = docs.sparkSession.read.schema(counted.schema).parquet(folder)
+    limits = thresholds(counted, "lang", "source")
     return judge(counted, limits).where("kept").select("row.*")
