@@ -243,6 +243,16 @@ def test_thresholds_follow_the_group(spark):
     assert quality_rules.keep_sound_documents(docs.where("false")).count() == 0
 
 
+def test_some_junk_does_not_raise_the_thresholds(spark):
+    rng = random.Random(4)
+    words = lambda: ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 8))) for _ in range(60)]
+    # Made-up texts: one in twenty has symbols after every word, as many are tables.
+    junk = [" ".join(w + rng.choice(["&&&", "***", "%%%"]) for w in words()) for _ in range(40)]
+    tables = [" | ".join(words()) for _ in range(40)]
+    docs = _docs(spark, [*junk, *tables, *[" ".join(words()) for _ in range(720)]]).withColumn("source", F.lit("s"))
+    assert {r["doc_id"] for r in quality_rules.keep_sound_documents(docs).collect()} == set(range(40, 800))
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     import corpus_pipeline
 

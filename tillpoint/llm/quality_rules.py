@@ -3,9 +3,10 @@
 A fixed base rule rejects texts that are too short or mostly repeat themselves.
 Further measures are judged against the documents' own kind: one mergeable
 quantile sketch per language and source holds the measure's distribution, and a
-document is rejected only where it lies far beyond the bulk of its group. Groups
-with few documents use their language's merged sketch, rare languages that of
-the whole corpus. Sketches estimate quantiles with a small random error, so a
+document is rejected only where it lies far beyond the bulk of its group. The bulk
+is the middle half of all documents, so junk doesn't move a threshold while it is
+a small part of the group. Groups with few documents use their language's merged
+sketch, rare languages that of the whole corpus. Sketches estimate quantiles with a small random error, so a
 document right at a threshold may be judged differently in another run; within a
 run every document meets the same thresholds.
 """
@@ -24,7 +25,11 @@ MIN_GROUP = 500
 #: A threshold table of so many rows is surely small enough to send to every task.
 BROADCAST_ROWS = 10_000
 _WINDOW = 3
-_MEASURES = ("symbol_share", "word_length", "dup_line_share", "repeat_share")
+#: Thresholds lie so many interquartile ranges above the median.
+_SPREADS = 4
+#: Each measure's least distance from median to threshold, for groups whose documents are nearly alike.
+#: Tables with a bar between cells have up to 0.13 symbols per letter and repeat some lines; both are sound.
+_MEASURES = {"symbol_share": 0.2, "word_length": 2.0, "dup_line_share": 0.05, "repeat_share": 0.35}
 
 
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -72,23 +77,25 @@ def _measures(counts: Column) -> dict[str, Column]:
 def thresholds(counted: DataFrame, lang_col: str, source_col: str) -> DataFrame:
     """One row per language and source with the highest accepted value of each measure.
 
-    Sketches hold the positive values of documents that pass the base rule. The
-    threshold lies as far above the 99th percentile as that is above the median.
+    Sketches hold the values of all documents that pass the base rule, zeros
+    included. The threshold lies a multiple of the interquartile range above the
+    median, and never closer to it than the measure's least distance.
     """
     sound = counted.where(~base_failed(F.col("counts")))
     values = _measures(F.col("counts"))
-    positive = [F.when(v > 0, v).cast("double").alias(m) for m, v in values.items()]
-    groups = sound.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), *positive).groupBy("lang", "source")
+    measured = [v.cast("double").alias(m) for m, v in values.items()]
+    groups = sound.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), *measured).groupBy("lang", "source")
     own = cut_lineage(groups.agg(*[F.kll_sketch_agg_double(m).alias(m) for m in _MEASURES]))
     merged = [F.kll_merge_agg_double(m).alias(m) for m in _MEASURES]
     levels = (own, own.groupBy("lang").agg(*merged), own.agg(*merged))
 
     def limits(level: int) -> DataFrame:
         out = []
-        for m in _MEASURES:
+        for m, least in _MEASURES.items():
             at = lambda q, m=m: F.kll_sketch_get_quantile_double(m, F.lit(q))
             enough = F.kll_sketch_get_n_double(m) >= (MIN_GROUP if level < 2 else 1)
-            out.append(F.when(enough, 2 * at(0.99) - at(0.5)).alias(f"{m}_{level}"))
+            distance = F.greatest(_SPREADS * (at(0.75) - at(0.25)), F.lit(least))
+            out.append(F.when(enough, at(0.5) + distance).alias(f"{m}_{level}"))
         return levels[level].select(*[c for c in ("lang", "source") if c in levels[level].columns], *out)
 
     wide = limits(0).alias("o").join(limits(1).withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left").drop("l")
