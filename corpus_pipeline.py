@@ -30,8 +30,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return source_schedule.repeat_documents(docs)
+    """Documents as often as the mix of sources takes them, in the mix's order."""
+    return source_schedule.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

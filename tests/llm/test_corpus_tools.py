@@ -212,6 +212,35 @@ def test_mix_comes_near_its_targets(spark):
     assert source_schedule.mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_holds_its_texts_in_slot_order(spark):
+    texts = [f" a{i}  b{i}\n" + f"w{i} " * (i % 50) for i in range(900)]
+    docs = _docs(spark, [*texts, None]).drop("n_words")
+    rows = source_schedule.mix_blocks(docs).orderBy("slot", "start").collect()
+    words = {i: t.split() for i, t in enumerate(texts)}
+    assert all(r["text"].split() == words[r["doc_id"]][r["first_word"] : r["first_word"] + r["words"]] for r in rows)
+    assert {r["slot"] for r in rows} == set(range(rows[-1]["slot"] + 1))
+    target = {r["source"]: r["target"] for r in source_schedule.mix_sources(docs).collect()}
+    mixed = source_schedule.mix_documents(docs).collect()
+    for part in (mixed[: len(mixed) // 3], mixed[len(mixed) // 3 :], mixed):
+        taken = Counter()
+        for r in part:
+            taken[r["source"]] += len(r["text"].split())
+        assert all(abs(taken[s] - t * taken.total() / sum(target.values())) <= 60 for s, t in target.items())
+    assert sum(r["text"] != texts[r["doc_id"]] for r in mixed) <= len(target)
+
+
+def test_mix_takes_part_of_a_long_document(spark):
+    docs = spark.createDataFrame([(1, "v " * 1000, "a"), (2, "w " * 9000, "b"), (3, "x " * 9000, "c")], "doc_id long, text string, source string")
+    rows = source_schedule.mix_documents(docs, weights=(10, 10, 1)).collect()
+    assert 0 < sum(len(r["text"].split()) for r in rows if r["source"] == "c") < 4500
+
+
+def test_mix_tells_repeated_rows_apart(spark):
+    docs = _docs(spark, ["v w x y " * 5] * 300).withColumn("doc_id", F.col("doc_id") % 10).withColumn("source", F.when(F.col("doc_id") < 5, "a").otherwise("b"))
+    rows = source_schedule.mix_documents(docs).collect()
+    assert abs(sum(len(r["text"].split()) for r in rows) - 6000) <= 60
+
+
 def test_shares_stop_at_the_limit():
     shares = source_schedule.plan_shares([("b", 10), ("a", 10), (None, 980)])
     assert [(s.source, round(s.target)) for s in shares] == [("a", 30), ("b", 30), (None, 940)]
