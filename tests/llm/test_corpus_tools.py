@@ -160,6 +160,16 @@ def test_new_region_takes_rows_only_into_itself(spark):
     assert max(map(len, slots.values())) < 2 * 3000 / 40 and 30 < sum(r["grown_shard"] == 40 for r in rows) < 130
 
 
+def test_shards_hold_whole_rows(spark):
+    docs = _docs(spark, _texts())
+    tree = hash_tree.regular_tree(5)
+    rows = hash_tree.assign_shards(docs, tree, tree)
+    assert sorted(rows.select(docs.columns).collect(), key=lambda r: r["doc_id"]) == docs.collect()
+    folders = {path.split("/shard=")[1].split("/")[0] for path in rows.inputFiles()}
+    assert folders == {str(r["shard"]) for r in rows.collect()}
+    assert hash_tree.assign_shards(docs.where("false"), tree, tree).count() == 0
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(threshold_search, "_BLOCK_ROWS", 100)
     rng = np.random.default_rng(5)

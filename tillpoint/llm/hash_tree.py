@@ -55,42 +55,40 @@ def shard_of(key: Column, tree: list[Leaf]) -> Column:
     return _winner(key, _winner(key, _winner(key, F.array(*regions))["below"])["below"])["below"]
 
 
-def number_slots(rows: DataFrame, shard_col: str = "shard", slot_col: str = "slot") -> DataFrame:
-    """Add gapless slots from 0 within each shard.
+def write_shards(rows: DataFrame, shard_col: str = "shard", slot_col: str = "slot") -> DataFrame:
+    """Write the rows as one folder of files for each shard, and read them with gapless slots from 0.
 
-    The rows are written to the shared work folder once. A row's slot is the
-    number of its shard's rows in earlier files plus those before it in its own
-    file, so no task sorts a whole shard, and a retried task finds the same order.
+    The folders lie in the shared work folder. Large shards are written by several
+    tasks, small ones by one. A file holds rows of one shard only, so a row's slot
+    is the number of rows in its shard's earlier files plus its place in its own,
+    and no task sorts or holds a whole shard.
     """
     folder = session.work_dir(rows.sparkSession, "shards")
-    rows.write.parquet(folder)
+    rows.hint("rebalance", F.col(shard_col)).write.partitionBy(shard_col).parquet(folder)
     placed = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     placed = placed.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
     counts = placed.groupBy(shard_col, "__file").agg(F.count("*").alias("__n"))
     earlier = Window.partitionBy(shard_col).orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(shard_col, "__file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
-    within = F.row_number().over(Window.partitionBy("__file", shard_col).orderBy("__row")) - 1
-    numbered = placed.withColumn("__within", within).join(starts, ["__file", shard_col])
-    return numbered.withColumn(slot_col, F.col("__start") + F.col("__within")).select(*rows.columns, slot_col)
+    starts = counts.select("__file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    numbered = placed.join(F.broadcast(starts), "__file").withColumn(slot_col, F.col("__start") + F.col("__row"))
+    return numbered.select(*[F.col(f"`{c}`") for c in rows.columns], slot_col)
 
 
-def assign_shards(docs: DataFrame, tree: list[Leaf], grown: list[Leaf], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Give every row a shard of ``tree``, a slot in it, and its shard in the ``grown`` tree.
+def assign_shards(docs: DataFrame, tree: list[Leaf], grown: list[Leaf], id_col: str = "doc_id") -> DataFrame:
+    """Lay the rows out in the shards of ``tree``, each with a slot and its shard in the ``grown`` tree.
 
-    Returns the id, ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32``,
-    ``law`` (always ``key``: only the key and the tree decide), ``shard``,
-    ``grown_shard`` and ``slot``.
+    Returns the written rows: all columns of ``docs``, ``law`` (always ``key``:
+    only the key and the tree decide), ``shard``, ``grown_shard`` and ``slot``;
+    columns that already have these names are replaced.
 
-    Null text: no bytes. Null ids and repeated rows share a shard and have slots
-    of their own. An empty table gives an empty result.
+    Null ids and repeated rows share a shard and have slots of their own. An empty
+    table gives an empty result.
     """
-    data = F.coalesce(F.col(text_col), F.lit(""))
     key = F.col(id_col)
-    return number_slots(
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("law", "shard", "grown_shard", "slot")]
+    return write_shards(
         docs.select(
-            key,
-            (F.octet_length(data) + 16).cast("long").alias("size"),
-            F.crc32(data.cast("binary")).alias("text_crc32"),
+            *kept,
             F.lit("key").alias("law"),
             shard_of(key, tree).cast("int").alias("shard"),
             shard_of(key, grown).cast("int").alias("grown_shard"),
