@@ -209,6 +209,15 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert {r["lang_pred"] for r in language_filters.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(12)) for _ in range(70)]
+    docs = spark.createDataFrame([(i, t, f"l{i:02}") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = language_filters.identify_languages(docs, language_filters.learn_filters(docs)).collect()
+    assert len(rows) == 70 and all(r["lang"] == r["lang_pred"] for r in rows)
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = _docs(spark, [("w " * (i % 50)) for i in range(900)] + [None])
     rows = source_schedule.mix_sources(docs).collect()

@@ -29,7 +29,7 @@ _FOLD = np.array([b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 el
 
 
 class Filters(NamedTuple):
-    """``slots``: bit i of a slot belongs to ``languages[i]``."""
+    """``slots``: one row for each 64 languages; bit i of row w belongs to ``languages[64 * w + i]``."""
 
     languages: list[str]
     slots: np.ndarray
@@ -76,15 +76,13 @@ def learn_filters(labelled: DataFrame, documents: int = 4000, grams: int = 30_00
     A language's filter holds its ``grams`` most frequent n-grams, without those
     that are at least twice as frequent in another language. The sample is drawn
     by a hash of the id, so it is the same every time; both bounds keep the model
-    and the work to fit it at one size for every corpus. At most 64 languages.
+    and the work to fit it at one size for each language.
     """
     lang = F.col(lang_col)
     rows = labelled.where(lang.isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not sizes:
-        return Filters([], np.zeros(1 << _SLOT_BITS, np.uint64))
-    if len(sizes) > 64:
-        raise ValueError("a slot has a bit for each of 64 languages at most")
+        return Filters([], np.zeros((0, 1 << _SLOT_BITS), np.uint64))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents / n))]), lang)
     drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000
     sample = rows.where(drawn).select(lang.alias("lang"), _padded(F.col(text_col)).alias("text"))
@@ -94,29 +92,31 @@ def learn_filters(labelled: DataFrame, documents: int = 4000, grams: int = 30_00
     rates = counts.select("gram", F.struct((F.col("n") / total).alias("rate"), "lang").alias("seen")).groupBy("gram")
     typical = rates.agg(F.collect_list("seen").alias("seen")).select("gram", F.explode(F.filter("seen", lambda x: 2 * x["rate"] > F.array_max("seen")["rate"])).alias("seen"))
     languages = sorted(sizes)
-    slots = np.zeros(1 << _SLOT_BITS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), 1 << _SLOT_BITS), np.uint64)
     for i, name in enumerate(languages):
         top = typical.where(F.col("seen.lang") == name).orderBy(F.desc("seen.rate"), "gram").limit(grams).select("gram")
         own = np.array([r[0] for r in top.collect()], np.int64).astype(np.uint32)
         for at in _slots_of(own):
-            slots[at] |= np.uint64(1 << i)
+            slots[i // 64, at] |= np.uint64(1 << i % 64)
     return Filters(languages, slots)
 
 
 def _identify(batches: Iterator[pa.RecordBatch], filters: Filters) -> Iterator[pa.RecordBatch]:
     names, slots = filters
-    fill = np.array([((slots >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(names))])
+    fill = np.array([((slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(names))])
     false_hits = fill ** len(_HASHES)
     for batch in batches:
         for part, texts in _parts(batch):
             grams = _grams(texts)
-            found = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
-            for at in _slots_of(grams):
-                found &= slots[at]
+            places = list(_slots_of(grams))
             seen = grams != _BLANK
             starts = texts.offsets[:-1]
             n = np.maximum(np.add.reduceat(seen, starts, dtype=np.int64), 1)
-            hits = np.stack([np.add.reduceat((found >> np.uint64(i)) & np.uint64(1), starts, dtype=np.int64) for i in range(len(names))], 1)
+            hits = np.empty((len(starts), len(names)), np.int64)
+            for w, word in enumerate(slots):
+                found = np.bitwise_and.reduce([word[at] for at in places])
+                for i in range(64 * w, min(64 * w + 64, len(names))):
+                    hits[:, i] = np.add.reduceat((found >> np.uint64(i % 64)) & np.uint64(1), starts, dtype=np.int64)
             shares = np.clip((hits / n[:, None] - false_hits) / (1 - false_hits), 0, 1)
             best = shares.argmax(axis=1)
             yield pa.RecordBatch.from_arrays([part["row"], pa.array(names, pa.string()).take(pa.array(best)), pa.array(shares.max(axis=1))], ["row", "lang_pred", "score"])
