@@ -179,7 +179,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> Data
     ``decoded`` (the text that the ids stand for), ``decodes`` (it equals the
     text, or what the original library decodes) and ``matches`` (the original
     library gives the same ids); columns that already have these names are
-    replaced.
+    replaced. Where the model's pieces never cross a word start, ordinary texts are
+    compared word by word, each distinct word once, and not as a whole.
 
     Null and empty texts have no pieces. Every row is encoded by itself, repeated
     rows included. An empty table gives an empty result.
