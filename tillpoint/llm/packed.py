@@ -18,6 +18,7 @@ stays the same at every size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -80,6 +81,15 @@ def texts_of(column: pa.ChunkedArray) -> Texts:
     return Texts(whole[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def slices(batch: pa.RecordBatch, text_col: str, size: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The batch in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+    _, offsets = texts_of(pa.chunked_array([batch[text_col]]))
+    edges = np.unique(np.r_[0, np.searchsorted(offsets, np.arange(size, offsets[-1], size)), batch.num_rows]).tolist()
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        part = batch.slice(a, b - a)
+        yield part, texts_of(pa.chunked_array([part[text_col]]))
+
+
 def text_column(data: np.ndarray, offsets: np.ndarray, missing: np.ndarray) -> pa.Array:
     """Texts as an Arrow string column, null where ``missing``."""
     valid = pa.py_buffer(np.packbits(~missing, bitorder="little").tobytes())
