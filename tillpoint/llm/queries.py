@@ -8,15 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint import session
 from tillpoint.llm import (
+    centroid_search,
     hash_tree,
     language_filters,
     piece_codec,
     quality_rules,
+    ranked_search,
     simhash,
     source_schedule,
     suffix_blocks,
     threshold_search,
+    token_planes,
     url_rules,
     word_repeats,
 )
@@ -113,3 +117,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the words that a mix of all sources takes, with its source's size and target."""
     mixed = source_schedule.mix_sources(_documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds, with a digest of its centroid."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    steps = vectors.select("vec_id", threshold_search.whole_numbers(F.col("embedding")).alias("embedding"))
+    found = centroid_search.cluster_vectors(steps, dimensions=64, clusters=16, rounds=3, seed=1)
+    code = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", code.alias("centroid_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the token files hold it: where its ids start, how many it has, and their checksum."""
+    files = session.work_dir(spark, "tokens")
+    token_planes.write_token_files(_documents(spark, folder), files, byte_tokenizer())
+    held = token_planes.read_token_files(spark, files)
+    return held.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_tokenizer(path: str | None = None) -> str:
+    """A byte-level tokenizer's JSON; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return ranked_search.search_documents(_documents(spark, folder), items, k=50)
