@@ -36,9 +36,11 @@ _NUMBERS = 9
 BLOCK_IDS = 1 << 16
 #: Text bytes for each file, and for each segment of a file. A longer document has a segment of its own.
 FILE_BYTES = 32 << 20
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 8 << 20
 #: Ids sent on at once while files are read.
 _SENT_IDS = 1 << 20
+#: Pieces of text in one string for the tokenizer.
+_JOINED = 1 << 10
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes that can begin neither white space nor a control character.
 _IS_SOLID = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -119,8 +121,29 @@ def read_ids(content: bytes, segment: Segment, first: int, end: int) -> np.ndarr
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and how many bytes of text each of its ids stands for."""
+    tokenizer = Tokenizer.from_str(definition)
+    # In a byte-level vocabulary every character stands for one byte.
+    sizes = {i: len(token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    return tokenizer, np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
+
+
+def _encode_pieces(pieces: pa.Array, definition: str) -> pa.ListArray:
+    """The ids of each piece. Many go to the library as one string, whose ids are told apart by their bytes."""
+    offsets, data = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1), np.frombuffer(pieces.buffers()[2], np.uint8)
+    follows = np.zeros(len(pieces), bool)
+    long = np.flatnonzero(np.diff(offsets) > 1)
+    follows[long] = _IS_SPACE[data[offsets[long]]] & _IS_SOLID[data[offsets[long] + 1]]
+    follows[::_JOINED] = False
+    edges = np.r_[offsets[:-1][~follows], offsets[-1]]
+    strings = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pieces.buffers()[2]])
+    tokenizer, sizes = _tokenizer(definition)
+    encoded = tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
+    ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded] or [np.zeros(0, np.uint32)])
+    starts = np.searchsorted(np.cumsum(sizes[ids]), offsets, side="right")
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
 
 
 def encode_texts(texts: packed.Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +154,12 @@ def encode_texts(texts: packed.Texts, definition: str) -> tuple[np.ndarray, np.n
     always starts, and each distinct piece is encoded once.
     """
     data, offsets = texts
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    inner = _IS_SPACE[data[:-1]] & _IS_SOLID[data[1:]] & ~edge[1:-1]
-    starts = np.union1d(np.flatnonzero(inner), np.flatnonzero(edge))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    cut[: max(0, len(data) - 1)] |= _IS_SPACE[data[:-1]] & _IS_SOLID[data[1:]] & ~cut[1:-1]
+    starts = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
-    encoded = [e.ids for e in _tokenizer(definition).encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    ids = pa.array(encoded, pa.list_(pa.uint32())).take(pieces.indices)
+    ids = _encode_pieces(pieces.dictionary, definition).take(pieces.indices)
     before = np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]
     return ids.flatten().to_numpy(), np.diff(before[np.searchsorted(starts, offsets)])
 
