@@ -35,12 +35,14 @@ _MARK = b"TOKPLANE"
 _NUMBERS = 9
 BLOCK_IDS = 1 << 16
 #: Text bytes for each file, and for each segment of a file. A longer document has a segment of its own.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 24 << 20
 SEGMENT_BYTES = 8 << 20
 #: Ids sent on at once while files are read.
 _SENT_IDS = 1 << 20
 #: Pieces of text in one string for the tokenizer.
 _JOINED = 1 << 10
+#: Strings encoded at once.
+_STRINGS = 16
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes that can begin neither white space nor a control character.
 _IS_SOLID = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -87,7 +89,7 @@ def pack_segment(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray, file: i
     return b"".join([_MARK, np.array(head, "<i8").tobytes(), table, index, *planes])
 
 
-def segments(content: bytes) -> Iterator[Segment]:
+def segments(content: bytes | memoryview) -> Iterator[Segment]:
     """The segments of a file."""
     at = 0
     while at < len(content):
@@ -100,13 +102,13 @@ def segments(content: bytes) -> Iterator[Segment]:
         at = ends[-1] + 1
 
 
-def documents_of(content: bytes, segment: Segment) -> tuple[np.ndarray, np.ndarray]:
+def documents_of(content: bytes | memoryview, segment: Segment) -> tuple[np.ndarray, np.ndarray]:
     """The segment's document ids and how many token ids each has."""
     table = np.frombuffer(zstandard.ZstdDecompressor().decompress(content[segment.table]), "<i8")
     return table[: segment.documents], table[segment.documents :]
 
 
-def read_ids(content: bytes, segment: Segment, first: int, end: int) -> np.ndarray:
+def read_ids(content: bytes | memoryview, segment: Segment, first: int, end: int) -> np.ndarray:
     """Token ids ``first`` to ``end`` of a segment, from the blocks that hold them."""
     count = 32 // segment.plane_bits
     sizes = np.frombuffer(content[segment.index], "<u4").reshape(-1, count).astype(np.int64)
@@ -140,8 +142,11 @@ def _encode_pieces(pieces: pa.Array, definition: str) -> pa.ListArray:
     edges = np.r_[offsets[:-1][~follows], offsets[-1]]
     strings = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pieces.buffers()[2]])
     tokenizer, sizes = _tokenizer(definition)
-    encoded = tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
-    ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded] or [np.zeros(0, np.uint32)])
+    parts = [np.zeros(0, np.uint32)]
+    for at in range(0, len(strings), _STRINGS):  # the library's results take many times the room of their ids
+        encoded = tokenizer.encode_batch_fast(strings[at : at + _STRINGS].to_pylist(), add_special_tokens=False)
+        parts += [np.array(e.ids, np.uint32) for e in encoded]
+    ids = np.concatenate(parts)
     starts = np.searchsorted(np.cumsum(sizes[ids]), offsets, side="right")
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
 
@@ -200,7 +205,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
 def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(s.file, s.place, s.ids) for content in batch["content"] for s in segments(content.as_buffer().to_pybytes())]
+        found = [(s.file, s.place, s.ids) for content in batch["content"] for s in segments(memoryview(content.as_buffer()))]
         columns = zip(*found, strict=True) if found else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["file", "place", "n"])
 
@@ -208,7 +213,7 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch["content"]:
-            content = file.as_buffer().to_pybytes()
+            content = memoryview(file.as_buffer())
             for segment in segments(content):
                 keys, lengths = documents_of(content, segment)
                 ends = np.cumsum(lengths)
