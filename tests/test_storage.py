@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tests.conftest import data_root
 from tillpoint.operators import kpis, metrics, tiers
@@ -17,6 +18,7 @@ from tillpoint.plans import storage
 from tillpoint.plans.defaults import NIGHTLY_LOADS
 from tillpoint.schema import HISTORY, HOT, TX_COLUMNS
 from tillpoint.sources import archive, envelope, export, history, hot, preaggregate, publish, store
+from tillpoint.sources.commits import CommittedTable, Conflict
 from tillpoint.sources.tables import read_table
 
 
@@ -105,11 +107,13 @@ def test_history_load_stamps_one_commit_time(spark, sf001, scratch_dir):
     accepted = envelope.accepted_rows(strict).select(*TX_COLUMNS)
     path = f"{scratch_dir}/history"
     stamp = history.load_history(accepted, path, "2026-12-31 23:59:59")
-    back = history.read_history(spark, path)
+    back = history.read_cold(spark, path)
     assert back.select("committed_at").distinct().collect()[0][0] == stamp.replace(tzinfo=None)
     assert back.count() == accepted.where(F.col("timestamp") < F.lit(datetime(2026, 12, 30, 23, 59, 59))).count()
     assert back.where(F.col("channel").isNotNull()).count() == 0
-    assert {d.split("=")[0] for d in store.list_dirs(spark, path)} == {"p_region"}
+    table = CommittedTable(spark, path)
+    (part,) = table.latest().parts
+    assert {d.split("=")[0] for d in store.list_dirs(spark, table.path(part))} == {"p_region"}
 
 
 def test_layouts_keep_odd_partition_values(spark, scratch_dir):
@@ -219,7 +223,7 @@ def test_repeated_history_loads_add_only_new_rows(spark, scratch_dir):
 
     def load(as_of):
         stamp = history.load_history(spark.createDataFrame(topic, schema), path, as_of)
-        cold = history.read_history(spark, path)
+        cold = history.read_cold(spark, path)
         return {r[0] for r in cold.where(F.col("committed_at") == F.lit(stamp)).select("transaction_id").collect()}
 
     assert load("2026-12-04 12:00:00") == {"t0", "t1"}
@@ -227,7 +231,7 @@ def test_repeated_history_loads_add_only_new_rows(spark, scratch_dir):
     topic += [row(3, 2), row(4, 23)]  # one late event, one still hot
     assert load("2026-12-04 12:00:00") == {"t3"}
     assert load("2026-12-04 22:00:00") == {"t2"}
-    assert history.read_history(spark, path).count() == 4
+    assert history.read_cold(spark, path).count() == 4
     assert history.scan_tier(spark, path, "2026-12-03 00:00:00", "2026-12-03 09:00:00").count() == 2
 
 
@@ -277,11 +281,75 @@ def test_interrupted_nightly_load_is_not_read(spark, scratch_dir):
     rows = spark.createDataFrame([sale], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY.fields[:11]))
     rows = rows.select(*schema, F.lit(datetime(2026, 12, 1, 10, 10)).alias("published_at"))
     history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-05 00:00:00")
-    os.makedirs(f"{scratch_dir}/cold/load=20261206T000000000000-aborted")
-    assert history.read_nightly(spark, f"{scratch_dir}/cold").count() == 1
+    table = CommittedTable(spark, f"{scratch_dir}/cold")
+    history.write_part(table, rows.withColumn("committed_at", F.col("published_at")), "region_category_day")
+    assert history.read_cold(spark, f"{scratch_dir}/cold").count() == 1
     history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-04 00:00:00")
     history.load_nightly(rows, f"{scratch_dir}/cold", "2026-12-07 00:00:00")
-    assert history.read_nightly(spark, f"{scratch_dir}/cold").count() == 1
+    assert history.read_cold(spark, f"{scratch_dir}/cold").count() == 1
+
+
+def test_history_load_stopped_before_its_commit_runs_again(spark, sf001, scratch_dir, monkeypatch):
+    strict = envelope.decode_envelope_strict(read_table(spark, sf001, "pos_messages"))
+    accepted, path, as_of = envelope.accepted_rows(strict), f"{scratch_dir}/history", "2026-12-31 23:59:59"
+
+    def stop(*args):
+        raise RuntimeError("stopped between the rows and their commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(CommittedTable, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            history.load_history(accepted, path, as_of)
+    assert history.read_cold(spark, path).count() == 0
+    history.load_history(accepted, path, as_of)
+    history.load_history(accepted, path, as_of)
+    due = accepted.where(F.col("timestamp") < F.lit(datetime(2026, 12, 30, 23, 59, 59))).select(*TX_COLUMNS)
+    assert _bag_equal(history.read_cold(spark, path).select(*TX_COLUMNS), due)
+
+
+def test_writers_that_commit_at_once_both_keep_their_rows(spark, scratch_dir):
+    table = CommittedTable(spark, f"{scratch_dir}/t")
+    first, second = (table.write(spark.range(n), "rows") for n in (3, 4))
+
+    def slow(state):
+        if first not in table.latest().parts:
+            table.commit(lambda now: now.changed([first]))
+        return state.changed([second])
+
+    assert table.commit(slow).version == 2
+    ids = StructType([StructField("id", LongType())])
+    assert table.read(table.latest().of("rows"), ids).count() == 7
+    assert table.read(table.at(1).of("rows"), ids).count() == 3
+    merged = table.write(spark.range(7), "rows")
+    table.commit(lambda now: now.changed([merged], drop=[first, second]))
+    with pytest.raises(Conflict):
+        table.commit(lambda now: now.changed(drop=[first]))
+    assert table.latest().parts == (merged,) and table.at(9) is None
+
+
+def test_many_commits_are_found_from_the_hint(spark, scratch_dir):
+    table = CommittedTable(spark, scratch_dir)
+    for n in range(1, 24):
+        table.commit(lambda now, n=n: now.changed(notes={"n": n}, event={"n": n}))
+    opened = []
+    read = table._read
+    table._read = lambda name: opened.append(name) or read(name)
+    assert table.latest().notes == {"n": 23} and len(opened) <= 12
+    assert sorted(table.events("n int").collect()) == [(n, n) for n in range(1, 24)]
+
+
+def test_every_state_of_the_versioned_history_can_be_read(spark, sf001, scratch_dir):
+    got = storage.versioned_history(spark, sf001, store_dir=scratch_dir).orderBy("version").collect()
+    cold = read_table(spark, sf001, "pos_history").withColumn("amount", F.coalesce(F.col("total_amount").cast("decimal(15,2)"), F.lit(0)))
+    months = [r[0] for r in cold.select(F.trunc("committed_at", "month")).distinct().orderBy(F.col("trunc(committed_at, month)")).collect()]
+    want = [(n, m, *cold.where(F.trunc("committed_at", "month") <= F.lit(m)).agg(F.count("*"), F.sum("amount")).first()) for n, m in enumerate(months, 1)]
+    kept = cold.dropDuplicates(TX_COLUMNS).agg(F.count("*"), F.sum("amount")).first()
+    assert [tuple(r) for r in got] == [*want, (len(months) + 1, None, *kept)] and kept[0] < want[-1][2]
+    path = f"{scratch_dir}/history"
+    assert _bag_equal(history.read_cold(spark, path, len(months)), cold.drop("amount"))
+    assert {p.kind for p in CommittedTable(spark, path).at(len(months)).parts} == {"region_category", "region_day"}
+    again = storage.versioned_history(spark, sf001, store_dir=scratch_dir)
+    assert again.count() == len(got)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

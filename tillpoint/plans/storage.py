@@ -59,8 +59,7 @@ def load_history(
     strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
     archived = envelope.accepted_rows(strict)
     stamp = history.load_history(archived, f"{root}/history", as_of)
-    cold = history.read_history(spark, f"{root}/history")
-    return history.history_columns(cold.where(F.col("committed_at") == F.lit(stamp)))
+    return history.read_cold(spark, f"{root}/history").where(F.col("committed_at") == F.lit(stamp))
 
 
 def nightly_history_load(
@@ -79,10 +78,20 @@ def nightly_history_load(
     accepted = spark.read.parquet(archived)
     for night in (*nights, *nights[-1:]):
         history.load_nightly(accepted, f"{root}/history", night)
-    cold = history.read_nightly(spark, f"{root}/history")
+    cold = history.read_cold(spark, f"{root}/history")
     return cold.select(*TX_COLUMNS, "committed_at", F.to_date("timestamp").alias("event_date"))
 
 
+def versioned_history(
+    spark: SparkSession, folder: str, channel_since: str = D.HISTORY_SCHEMA_CHANGE, store_dir: str | None = None
+) -> DataFrame:
+    """Commit the history month by month, remove repeated rows, and sum up every state of the table."""
+    path = f"{_store(spark, store_dir, 'versioned_history')}/history"
+    history.commit_loads(read_table(spark, folder, "pos_history"), path, instant(channel_since).date())
+    history.remove_repeats(spark, path)
+    return history.commit_totals(spark, path)
+
+
 def compact_hourly_rollup(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Collapse hourly partial rows into one row per key, as a new generation."""
     root = f"{_store(spark, store_dir, 'compact_hourly_rollup')}/hourly_rollup"
