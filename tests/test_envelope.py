@@ -167,6 +167,13 @@ def test_integers_must_fit_their_columns(spark):
     assert not rows[1]["accepted"] and "timestamp" in rows[1]["error"]
 
 
+def test_validation_takes_integers_of_any_size(spark):
+    raws = [_env(quantity=q) for q in (2**40, -(2**31) - 1, 10**30, 12345678901234567890123, 5.0, 1.5)] + [_env(timestamp=10**25)]
+    rows = _by_offset(envelope.validate_transactions(_messages(spark, raws)))
+    assert [rows[i]["errors"] for i in range(7)] == [[], [], [], [], ["quantity"], ["quantity"], []]
+    assert rows[0]["quantity"] is None and rows[6]["timestamp"] is None
+
+
 def test_text_after_a_document_makes_it_invalid(spark):
     texts = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}}', "1 2", "1,2", "[1] ]", "", "null", " [1] ", '"x"', '{"a":"]"}', None]
     got = envelope.parse_messages(_messages(spark, texts)).orderBy("msg_offset").select(F.col("_v").isNotNull()).collect()

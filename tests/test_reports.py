@@ -5,6 +5,7 @@ All transactions and rollup rows below are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
@@ -12,7 +13,7 @@ import pytest
 
 from tests.test_operators import AS_OF, cold_df, cold_row, hot_df, hot_row
 from tillpoint.operators import filters, kpis, metrics, rollups, tiers
-from tillpoint.schema import HOURLY_PARTIALS, PRODUCT_PARTIALS
+from tillpoint.schema import CONSUMER_COMMITS, HOURLY_PARTIALS, MESSAGES, PRODUCT_PARTIALS
 from tillpoint.sources import history
 
 NOON = datetime(2026, 12, 31, 12)
@@ -129,3 +130,27 @@ def test_time_travel_includes_the_load_of_that_second(spark):
     cold = cold_df(spark, [cold_row(str(i), NOON, 1.0, committed=load + i * timedelta(seconds=1)) for i in range(3)])
     kept = history.read_as_of(cold, load + timedelta(seconds=1))
     assert {r["transaction_id"] for r in kept.collect()} == {"0", "1"}
+
+
+def test_delays_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(kpis, "_OFFSET_BLOCK", 7)
+    rng, day = random.Random(1), datetime(2026, 12, 31)
+    at = lambda minutes: day + timedelta(minutes=minutes, microseconds=rng.randrange(10**6))
+    messages = [(p, o, at(o * 4 + rng.randrange(-3, 4)), "") for p in range(3) for o in range(50)]
+    # Made-up commits: repeated, falling and far-reaching offsets, and one group without the third partition.
+    commits = [(g, p, rng.randrange(60), at(rng.randrange(250))) for g, top in (("a", 3), ("b", 2), ("", 3)) for p in range(top) for _ in range(12)]
+    want = {}
+    for group in {c[0] for c in commits}:
+        for p, o, published, _ in messages:
+            waits = [(t - published).total_seconds() for g, q, end, t in commits if (g, q) == (group, p) and end > o]
+            want.setdefault((group, published.replace(minute=0, second=0, microsecond=0)), []).append(min(waits, default=None))
+    got = kpis.consumer_delay(
+        spark.createDataFrame(messages, MESSAGES), spark.createDataFrame([*commits, *commits[:9]], CONSUMER_COMMITS)
+    ).collect()
+    assert len(got) == len(want)
+    for r in got:
+        waits = want[r["group_id"], r["hour"]]
+        known = [w for w in waits if w is not None]
+        assert (r["messages"], r["pending"], r["late"]) == (len(waits), len(waits) - len(known), sum(w > 60 for w in known))
+        assert r["max_delay"] == (pytest.approx(max(known)) if known else None)
+        assert r["avg_delay"] == (pytest.approx(sum(known) / len(known)) if known else None)

@@ -58,6 +58,12 @@ def is_integer(member: Column) -> Column:
     return F.coalesce(kind(member).isin(*INTEGER_KINDS), F.lit(False))
 
 
+def is_integer_of_any_size(member: Column) -> Column:
+    """Like :func:`is_integer`, and true for integers of up to 38 digits that no column holds."""
+    beyond = kind(member).rlike(r"^DECIMAL\(\d+,0\)$") & as_type(member, "bigint").isNull()
+    return is_integer(member) | F.coalesce(beyond, F.lit(False))
+
+
 # JSON numbers: integers, decimals (DECIMAL(p,s)) and doubles.
 NUMBER_PATTERN = "^(" + "|".join(INTEGER_KINDS + FLOAT_KINDS) + r"|DECIMAL\(.*)$"
 

@@ -271,47 +271,62 @@ def consumer_backlog(messages: DataFrame, commits: DataFrame, limit: int = 10000
 _OFFSET_BLOCK = 1 << 16
 
 
+def _commit_stretches(commits: DataFrame) -> DataFrame:
+    """Stretches of offsets that every group has consumed at one time of its own.
+
+    One row per topic partition and committed offset, whichever group committed it:
+    ``last``, the stretch's last offset, and ``times``, for each group that has
+    consumed the stretch its name and the earliest commit at or beyond it, in
+    microseconds, earliest first.
+    """
+    offsets = commits.groupBy("group_id", "msg_partition", "committed_offset").agg(F.min(F.unix_micros("committed_at")).alias("at"))
+    ends, groups = (offsets.select(c, "msg_partition").distinct() for c in ("committed_offset", "group_id"))
+    every = ends.join(groups, "msg_partition").join(offsets, ["group_id", "msg_partition", "committed_offset"], "left")
+    beyond = Window.partitionBy("group_id", "msg_partition").orderBy(F.desc("committed_offset"))
+    consumed = every.withColumn("at", F.min("at").over(beyond.rowsBetween(Window.unboundedPreceding, 0))).where("at is not null")
+    return consumed.groupBy("msg_partition", (F.col("committed_offset") - 1).alias("last")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "group_id"))).alias("times")
+    )
+
+
 def consumer_delay(messages: DataFrame, commits: DataFrame, limit_s: float = 60) -> DataFrame:
     """Per consumer group and publication hour: how long messages waited for their commit.
 
-    A commit consumes all earlier offsets of its partition, so a group's commits
-    cut a partition into stretches of offsets with one commit time each: the
-    earliest of all commits at or beyond the stretch's end. Stretches and
-    messages meet in blocks of offsets, so a busy partition is spread over many
-    tasks. Every group has a row for every hour with messages; those it has not
-    consumed are ``pending``.
+    A commit consumes all earlier offsets of its partition, so the commits of all
+    groups cut a partition into stretches that each group consumed at one time. A
+    message finds its one stretch by sorting offsets and stretch ends together,
+    in blocks of offsets, and is then only counted: the groups come in once
+    messages are summed per stretch and hour. Every group has a row for every hour
+    with messages; those it has not consumed are ``pending``.
     """
-    by_offset = Window.partitionBy("group_id", "msg_partition").orderBy("committed_offset")
-    commit_time = F.min("committed_at").alias("committed_at")
-    stretches = (
-        commits.groupBy("group_id", "msg_partition", "committed_offset")
-        .agg(commit_time)
-        .select(
-            "group_id",
-            "msg_partition",
-            F.coalesce(F.lag("committed_offset").over(by_offset), F.lit(0)).alias("first"),
-            (F.col("committed_offset") - 1).alias("last"),
-            F.min("committed_at").over(by_offset.rowsBetween(0, Window.unboundedFollowing)).alias("committed_at"),
-        )
-        .where(F.col("first") <= F.col("last"))
+    block = lambda offset: F.floor(offset / F.lit(_OFFSET_BLOCK))
+    last, part = F.col("last"), ["msg_partition", "block"]
+    stretches = _commit_stretches(commits)
+    start = F.coalesce(F.lag("last").over(Window.partitionBy("msg_partition").orderBy("last")) + 1, F.lit(0))
+    ends = stretches.withColumn("start", start).where((last >= 0) & (F.col("start") <= last))
+    ends = ends.select("msg_partition", F.explode(F.sequence(block(F.col("start")), block(last))).alias("block"), last.alias("offset"), F.struct("last", "times").alias("stretch"))
+    placed = messages.select("msg_partition", block(F.col("msg_offset")).alias("block"), F.col("msg_offset").alias("offset"), "published_at")
+    following = Window.partitionBy(*part).orderBy(F.desc("offset"), F.col("published_at").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    merged = placed.unionByName(ends, allowMissingColumns=True).withColumn("stretch", F.last("stretch", ignorenulls=True).over(following))
+    found = merged.where(F.col("published_at").isNotNull() & F.col("stretch").isNotNull())
+
+    hour = F.date_trunc("hour", "published_at")
+    limit, published = F.lit(int(limit_s * 1_000_000)), F.unix_micros("published_at")
+    # Times are sorted, so the number of groups that were late tells which ones.
+    late = F.size(F.filter("stretch.times", lambda t: t["at"] - published > limit))
+    since = published - F.unix_micros(hour)
+    counted = found.groupBy("msg_partition", "stretch.last", hour.alias("hour"), late.alias("late")).agg(
+        F.any_value("stretch.times").alias("times"), F.count(F.lit(1)).alias("n"), F.sum(since).alias("since"), F.min(since).alias("first")
     )
-    block = lambda offset: F.floor(F.col(offset) / F.lit(_OFFSET_BLOCK))
-    stretches = stretches.withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
-    placed = messages.select("msg_partition", "msg_offset", "published_at", block("msg_offset").alias("block"))
-    hour = F.date_trunc("hour", "published_at").alias("hour")
-    wait = F.unix_micros("committed_at") - F.unix_micros("published_at")
-    consumed = (
-        placed.join(stretches, ["msg_partition", "block"])
-        .where(F.col("msg_offset").between(F.col("first"), F.col("last")))
-        .groupBy("group_id", hour)
-        .agg(
-            F.count(F.lit(1)).alias("consumed"),
-            F.count_if(wait > F.lit(int(limit_s * 1_000_000))).alias("late"),
-            (F.avg(wait) / 1e6).alias("avg_delay"),
-            (F.max(wait) / 1e6).alias("max_delay"),
-        )
+    each = counted.select("hour", "late", "n", "since", "first", F.size("times").alias("groups"), F.posexplode("times").alias("place", "time"))
+    waited = F.col("time.at") - F.unix_micros("hour")
+    consumed = each.groupBy("time.group_id", "hour").agg(
+        F.sum("n").alias("consumed"),
+        F.sum(F.when(F.col("place") >= F.col("groups") - F.col("late"), F.col("n")).otherwise(0)).alias("late"),
+        (F.sum((F.col("n") * waited - F.col("since")).cast("decimal(38,0)")).cast("double") / F.sum("n") / 1e6).alias("avg_delay"),
+        (F.max(waited - F.col("first")) / 1e6).alias("max_delay"),
     )
-    hours = messages.groupBy(hour).agg(F.count(F.lit(1)).alias("messages"))
+    hours = messages.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
     # The result has a row for each group and hour, and so has this product of two small tables.
     grid = commits.select("group_id").distinct().crossJoin(hours)
     return grid.join(consumed, ["group_id", "hour"], "left").select(

@@ -205,14 +205,17 @@ def validate_transactions(messages: DataFrame, keep: tuple[str, ...] = KEY) -> D
     """API-level validation of each valid-JSON message's payload.
 
     A field fails when absent, null or of the wrong JSON type, and the three
-    enum fields also fail outside their domains (exact text). ``errors`` lists
-    the failing field names in ascending order; the typed values ride along so
-    valid records can be passed on (see :func:`valid_records`).
+    enum fields also fail outside their domains (exact text). Ranges are not
+    checked: an integer too large for its column is an integer, and only its typed
+    value is null. ``errors`` lists the failing field names in ascending order; the
+    typed values ride along so valid records can be passed on (see
+    :func:`valid_records`).
     """
     inspected = _inspect(messages, valid_only=True)
 
     def ok(name: str) -> Column:
-        typed = _typed_ok(name)
+        whole = name in ("quantity", "timestamp")
+        typed = J.is_integer_of_any_size(_member(name)) if whole else _typed_ok(name)
         if name in ENUM_DOMAINS:
             typed = typed & F.coalesce(
                 J.as_type(_member(name), "string").isin(*ENUM_DOMAINS[name]), F.lit(False)
