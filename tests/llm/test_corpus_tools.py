@@ -301,6 +301,19 @@ def test_some_junk_does_not_raise_the_thresholds(spark):
     assert {r["doc_id"] for r in quality_rules.keep_sound_documents(docs).collect()} == set(range(40, 800))
 
 
+def test_sketches_decide_where_a_group_ends(spark):
+    rng = random.Random(7)
+    text = lambda low, high: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(low, high))) for _ in range(60))
+    # Made-up sources: words of one are nearly alike, those of the other differ between texts.
+    narrow, wide = [text(4, 6) for _ in range(600)], [text(2 + i % 6, 4 + 2 * (i % 6)) for i in range(600)]
+    rows = [(i, t, "en", "narrow" if i < 601 else "wide") for i, t in enumerate([*narrow, text(8, 9), *wide, text(8, 9)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    counted = quality_rules.with_counts(docs)
+    limits = {r["source"]: r["limits"]["word_length"] for r in quality_rules.thresholds(counted, "lang", "source").collect()}
+    assert limits["narrow"] < 7 < 12 < limits["wide"]
+    assert {r["doc_id"] for r in quality_rules.keep_sound_documents(docs).collect()} == set(range(1202)) - {600}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     import corpus_pipeline
 

@@ -3,9 +3,10 @@
 A fixed base rule rejects texts that are too short or mostly repeat themselves.
 Further measures are judged against the documents' own kind: one mergeable
 quantile sketch per language and source holds the measure's distribution, and a
-document is rejected only where it lies far beyond the bulk of its group. The bulk
-is the middle half of all documents, so junk doesn't move a threshold while it is
-a small part of the group. Groups with few documents use their language's merged
+document is rejected only where it lies far beyond the bulk of its group: several
+times as far above the median as nine tenths of the group reach. So a threshold is
+wide where sound documents differ and narrow where they are alike, and junk doesn't
+move it while it is less than a tenth of the group. Groups with few documents use their language's merged
 sketch, rare languages that of the whole corpus. Sketches estimate quantiles with a small random error, so a
 document right at a threshold may be judged differently in another run; within a
 run every document meets the same thresholds.
@@ -25,11 +26,12 @@ MIN_GROUP = 500
 #: A threshold table of so many rows is surely small enough to send to every task.
 BROADCAST_ROWS = 10_000
 _WINDOW = 3
-#: Thresholds lie so many interquartile ranges above the median.
-_SPREADS = 4
-#: Each measure's least distance from median to threshold, for groups whose documents are nearly alike.
-#: Tables with a bar between cells have up to 0.13 symbols per letter and repeat some lines; both are sound.
-_MEASURES = {"symbol_share": 0.2, "word_length": 2.0, "dup_line_share": 0.05, "repeat_share": 0.35}
+#: The part of a group that counts as its bulk.
+_BULK = 0.9
+#: For each measure: how many times as far from the median as the bulk's end the threshold lies, and
+#: the distance used instead where the bulk is all alike. Most texts have no symbols at all, but tables
+#: with a bar between cells, which are sound, have up to 0.13 for each letter.
+_MEASURES = {"symbol_share": (8, 0.2), "word_length": (8, 0.2), "dup_line_share": (8, 0.05), "repeat_share": (20, 0.1)}
 
 
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -78,8 +80,8 @@ def thresholds(counted: DataFrame, lang_col: str, source_col: str) -> DataFrame:
     """One row per language and source with the highest accepted value of each measure.
 
     Sketches hold the values of all documents that pass the base rule, zeros
-    included. The threshold lies a multiple of the interquartile range above the
-    median, and never closer to it than the measure's least distance.
+    included. The threshold's distance from the median is a multiple of that
+    between the median and the end of the group's bulk.
     """
     sound = counted.where(~base_failed(F.col("counts")))
     values = _measures(F.col("counts"))
@@ -91,10 +93,10 @@ def thresholds(counted: DataFrame, lang_col: str, source_col: str) -> DataFrame:
 
     def limits(level: int) -> DataFrame:
         out = []
-        for m, least in _MEASURES.items():
+        for m, (times, least) in _MEASURES.items():
             at = lambda q, m=m: F.kll_sketch_get_quantile_double(m, F.lit(q))
             enough = F.kll_sketch_get_n_double(m) >= (MIN_GROUP if level < 2 else 1)
-            distance = F.greatest(_SPREADS * (at(0.75) - at(0.25)), F.lit(least))
+            distance = F.greatest(times * (at(_BULK) - at(0.5)), F.lit(least))
             out.append(F.when(enough, at(0.5) + distance).alias(f"{m}_{level}"))
         return levels[level].select(*[c for c in ("lang", "source") if c in levels[level].columns], *out)
 
