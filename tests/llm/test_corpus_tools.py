@@ -19,6 +19,7 @@ from tillpoint.llm import (
     piece_codec,
     quality_rules,
     queries,
+    ranked_search,
     simhash,
     source_schedule,
     suffix_blocks,
@@ -86,6 +87,41 @@ def test_repeated_bytes_equal_brute_force(spark, small_chunks):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in out.collect()} == expected
 
 
+def test_long_words_with_equal_rolling_codes_stay(spark):
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    rest = " ".join("bcdefghijklm")
+    docs = _docs(spark, [f"{pattern} {rest}", f"{pattern.translate(str.maketrans('ab', 'ba'))} {rest}", f"{pattern} {rest} end"])
+    rows = word_repeats.remove_repeated_passages(docs, 13).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in rows} == {0: 0, 1: 0, 2: 13}
+
+
+def test_columns_that_cannot_be_null_and_clashing_names(spark, small_chunks):
+    names = ["id", "rest", "kept", "text_code", "fingerprint", "component_id", "n_removed", "n_words", "__chunk", "row", "item", "score", "share", "slot", "part", "law", "counts", "lang_pred", "cluster", "file"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(_texts())], "doc_id long, text string, lang string, source string")
+    odd = docs.select("*", *[F.lit(1).alias(c) for c in names], F.array(F.struct(F.lit(2).alias("x"))).alias("nested"))
+    tree, filters = hash_tree.regular_tree(5), language_filters.learn_filters(docs)
+    items = docs.select(F.col("doc_id").alias("item_id"), "text").where("doc_id < 5")
+    model = queries.piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tools = {
+        "bytes": (lambda d: suffix_blocks.remove_repeated_bytes(d, 40), "doc_id, n_removed as n"),
+        "passages": (lambda d: word_repeats.remove_repeated_passages(d, 5), "doc_id, text, n_removed as n"),
+        "near copies": (simhash.near_duplicate_classes, "doc_id, component_id"),
+        "one copy": (simhash.drop_near_duplicates, "doc_id, text"),
+        "pieces": (lambda d: piece_codec.encode_pieces(d, model), "doc_id, piece_ids"),
+        "shards": (lambda d: hash_tree.assign_shards(d, tree, tree), "doc_id, shard"),
+        "languages": (lambda d: language_filters.identify_languages(d, filters), "doc_id, lang_pred"),
+        "mix": (source_schedule.mix_sources, "doc_id, taken"),
+        "mixed documents": (source_schedule.mix_documents, "doc_id, text"),
+        "quality": (quality_rules.keep_sound_documents, "doc_id, text"),
+        "search": (lambda d: ranked_search.search_documents(d, items, 3), "item_id, rank, doc_id"),
+    }
+    for name, (tool, columns) in tools.items():
+        plain, with_odd = (tool(d).selectExpr(*columns.split(", ")).collect() for d in (docs, odd))
+        assert Counter(map(str, plain)) == Counter(map(str, with_odd)), name
+
+
 def test_fingerprints_and_classes_equal_brute_force(spark):
     texts = _texts()
     near = "the quick brown fox jumps over the lazy dog while seven wizards watch from a hill " * 6

@@ -67,6 +67,19 @@ def ordered(table: pa.Table, id_col: str, text_col: str) -> pa.Table:
     return table.take(order)
 
 
+def _nullable(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(f.name, _nullable(f.type)) for f in kind])
+    if pa.types.is_list(kind):
+        return pa.list_(pa.field(kind.value_field.name, _nullable(kind.value_type)))
+    return kind
+
+
+def nullable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The column with fields that may all be null, as a schema given as text declares them."""
+    return column.cast(_nullable(column.type))
+
+
 def ids_of(column: pa.ChunkedArray) -> np.ndarray:
     """Ids as int64; null sorts after every id."""
     return pc.fill_null(column.cast(pa.int64()), int(NO_ID)).to_numpy().astype(np.int64)

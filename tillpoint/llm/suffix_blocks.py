@@ -187,7 +187,7 @@ def _answer_suffixes(table: pa.Table) -> pa.Table:
 
 def _remove(table: pa.Table, answers: pa.Table, length: int, gram: int, bits: int) -> pa.Table:
     if not len(table):
-        return pa.table({"rest": table["rest"], "n_bytes": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "n_spans": pa.array([], pa.int64()), "kept": pa.array([], pa.binary())})
+        return pa.table({"rest": packed.nullable(table["rest"]), "n_bytes": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "n_spans": pa.array([], pa.int64()), "kept": pa.array([], pa.binary())})
     table, r = _read(table, length, gram, bits)
     data, offsets = r.texts
     steps = np.zeros(len(data) + 1, np.int32)
@@ -214,7 +214,7 @@ def _remove(table: pa.Table, answers: pa.Table, length: int, gram: int, bits: in
     removed, spans = np.r_[0, np.cumsum(gone)][offsets], np.r_[0, np.cumsum(begins)][offsets]
     kept, kept_offsets = data[~gone], offsets - removed
     kept_bytes = pa.Array.from_buffers(pa.large_binary(), len(table), [None, pa.py_buffer(kept_offsets.tobytes()), pa.py_buffer(kept.tobytes())])
-    return pa.table({"rest": table["rest"], "n_bytes": np.diff(offsets), "n_removed": np.diff(removed), "n_spans": np.diff(spans), "kept": kept_bytes.cast(pa.binary())})
+    return pa.table({"rest": packed.nullable(table["rest"]), "n_bytes": np.diff(offsets), "n_removed": np.diff(removed), "n_spans": np.diff(spans), "kept": kept_bytes.cast(pa.binary())})
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _SENT = "chunk long, bucket long, codes binary, owners binary, counts binary"
 _ANSWER = "chunk long, bucket long, bits binary"
 #: Words are at least one byte and a separator.
 _LEAST_WORD_BYTES = 6
+#: Words with more bytes have a code of their own kind.
+_LONG_WORD = 16
 
 
 class _Windows:
@@ -42,6 +45,9 @@ class _Windows:
         self.ends = np.flatnonzero(word & ~after) + 1
         self.doc = np.searchsorted(offsets, self.starts, side="right") - 1
         codes = packed.span_codes(packed.byte_prefix_codes(data), self.starts, self.ends)
+        # The rolling code can be equal for long words of two letters in a certain pattern.
+        for i in np.flatnonzero(self.ends - self.starts > _LONG_WORD).tolist():
+            codes[i] = xxhash.xxh3_64_intdigest(data[self.starts[i] : self.ends[i]])
         first = np.flatnonzero(self.doc[window - 1 :] == self.doc[: len(self.doc) - window + 1]) if len(codes) >= window else np.zeros(0, np.int64)
         words = codes
         codes = packed.span_codes(packed.prefix_codes(words), first, first + window)
@@ -117,8 +123,7 @@ def _remove(table: pa.Table, answers: pa.Table, window: int, bits: int) -> pa.Ta
 
 
 def _result(table: pa.Table, n_words: np.ndarray, n_removed: np.ndarray, kept: pa.Array) -> pa.Table:
-    rest = table["rest"]
-    return pa.table({"rest": rest, "n_words": n_words.astype(np.int64), "n_removed": n_removed.astype(np.int64), "kept_text": kept})
+    return pa.table({"rest": packed.nullable(table["rest"]), "n_words": n_words.astype(np.int64), "n_removed": n_removed.astype(np.int64), "kept_text": kept})
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
