@@ -8,9 +8,11 @@ Only repeats of ``length`` bytes matter, so suffixes are ordered by their first
    same gram at the same offset, which is what a difference cover guarantees for two suffixes, at
    about one sample per hundred bytes. Neighbouring suffixes that share a sample
    form a run; the code of the whole run is its rank.
-2. *Buckets.* Runs are bucketed by sample and sorted by rank. A sample that
-   occurs once ends there: none of its suffixes is repeated. Equal ranks resolve
-   long ties at once: every suffix of those runs is repeated.
+2. *Buckets.* Runs are bucketed by sample and rank. Equal ranks resolve long ties
+   at once: every suffix of those runs is repeated. A second set of buckets gets the
+   lowest and highest rank of each sample in each chunk, which tells whether the
+   sample has several ranks. So a sample that a third of all texts hold, each with
+   other surroundings, is spread over all buckets. One with a single rank ends there.
 3. *Open runs.* Where one sample has several ranks, one run of each rank is
    compared suffix by suffix, again bucket by bucket.
 
@@ -30,11 +32,11 @@ from tillpoint.llm import packed
 _BLOCK = 1 << 16
 #: Low bits that hold a gram's place in its block while the smallest code is sought.
 _PLACE = np.uint64((1 << 18) - 1)
-_RUNS_SENT = "chunk long, bucket long, samples binary, ranks binary, several binary"
+_RUNS_SENT = "chunk long, kind int, bucket long, samples binary, lowest binary, highest binary, several binary"
 _SUFFIXES_SENT = "chunk long, bucket long, codes binary"
 _ANSWER = "chunk long, kind int, bucket long, flags binary"
 _REPEATED, _OPEN = 1, 2
-_RUNS, _SUFFIXES = 0, 1
+_RUNS, _SUFFIXES, _SAMPLES = 0, 1, 2
 
 
 def _window_minima(codes: np.ndarray, width: int) -> np.ndarray:
@@ -87,8 +89,13 @@ class _Runs:
         heads = np.flatnonzero(np.r_[True, (sample[1:] != sample[:-1]) | (rank[1:] != rank[:-1])]) if len(sample) else np.zeros(0, np.int64)
         self.sizes = np.diff(np.r_[heads, len(sample)])
         self.sample, self.rank = sample[heads], rank[heads]
-        self.heads, self.buckets = heads, packed.buckets_of(packed.mix(self.sample), bits)
+        self.heads, self.buckets = heads, packed.buckets_of(packed.mix(self.sample + self.rank), bits)
         self.sent = np.argsort(self.buckets, kind="stable")
+        # The runs at which a new sample starts, the place of each run's sample among them, and their buckets.
+        self.samples = packed.cuts(self.sample)
+        self.sample_of = np.repeat(np.arange(len(self.samples)), np.diff(np.r_[self.samples, len(self.sample)]))
+        self.sample_buckets = packed.buckets_of(packed.mix(self.sample[self.samples]), bits)
+        self.samples_sent = np.argsort(self.sample_buckets, kind="stable")
 
     def suffixes(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and codes of all suffixes of one run of each given rank."""
@@ -119,13 +126,16 @@ def _read(table: pa.Table, length: int, gram: int, bits: int) -> tuple[pa.Table,
 
 def _send_runs(table: pa.Table, length: int, gram: int, bits: int) -> pa.Table:
     table, r = _read(table, length, gram, bits)
-    chunk = table[packed.CHUNK][0].as_py()
+    chunk, last = table[packed.CHUNK][0].as_py(), np.r_[r.samples[1:], len(r.sample)] - 1
     rows = [
-        (chunk, int(r.buckets[p[0]]), r.sample[p].tobytes(), r.rank[p].tobytes(), (r.sizes[p] > 1).tobytes())
+        (chunk, _RUNS, int(r.buckets[p[0]]), r.sample[p].tobytes(), r.rank[p].tobytes(), b"", (r.sizes[p] > 1).tobytes())
         for p in _parts(r.sent, r.buckets)
     ]
-    names = ("chunk", "bucket", "samples", "ranks", "several")
-    return _rows(rows, names, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))
+    for p in _parts(r.samples_sent, r.sample_buckets):
+        lowest, highest = r.rank[r.samples[p]].tobytes(), r.rank[last[p]].tobytes()
+        rows.append((chunk, _SAMPLES, int(r.sample_buckets[p[0]]), r.sample[r.samples[p]].tobytes(), lowest, highest, b""))
+    names = ("chunk", "kind", "bucket", "samples", "lowest", "highest", "several")
+    return _rows(rows, names, (pa.int64(), pa.int32(), pa.int64(), *[pa.binary()] * 4))
 
 
 def _rows(rows: list[tuple], names: tuple[str, ...], kinds: tuple[pa.DataType, ...]) -> pa.Table:
@@ -139,29 +149,37 @@ def _answers(table: pa.Table, kind: int, flags: np.ndarray, sizes: np.ndarray) -
 
 
 def _answer_runs(table: pa.Table) -> pa.Table:
-    """Sort a bucket's runs by sample and rank; tell which are repeated and which stay open."""
-    table = table.sort_by("chunk")
+    """Sort a bucket's runs; tell which are repeated, and mark one of each rank. Or tell which samples have several ranks."""
+    kind, table = table["kind"][0].as_py(), table.sort_by("chunk")
     samples, sizes = packed.joined(table["samples"], np.uint64)
-    ranks, several = packed.joined(table["ranks"], np.uint64)[0], packed.joined(table["several"], np.bool_)[0]
+    ranks = packed.joined(table["lowest"], np.uint64)[0]
+    flags = np.empty(len(samples), np.uint8)
+    if kind == _SAMPLES:
+        order = np.argsort(samples)
+        heads = packed.cuts(samples[order])
+        highest = packed.joined(table["highest"], np.uint64)[0][order]
+        contested = np.minimum.reduceat(ranks[order], heads) < np.maximum.reduceat(highest, heads)
+        flags[order] = np.repeat(contested, np.diff(np.r_[heads, len(order)]))
+        return _answers(table, kind, flags, sizes)
+    several = packed.joined(table["several"], np.bool_)[0]
     order = np.lexsort((ranks, samples))
-    new_sample = np.r_[True, samples[order][1:] != samples[order][:-1]]
-    new_rank = new_sample | np.r_[True, ranks[order][1:] != ranks[order][:-1]]
-    heads, sample_heads = np.flatnonzero(new_rank), np.flatnonzero(new_sample)
+    new = np.r_[True, (samples[order][1:] != samples[order][:-1]) | (ranks[order][1:] != ranks[order][:-1])]
+    heads = np.flatnonzero(new)
     copies = np.add.reduceat(several[order].astype(np.int64) + 1, heads)
-    repeated = np.repeat(copies > 1, np.diff(np.r_[heads, len(order)]))
-    contested = np.repeat(np.add.reduceat(new_rank.astype(np.int64), sample_heads) > 1, np.diff(np.r_[sample_heads, len(order)]))
-    flags = np.empty(len(order), np.uint8)
-    flags[order] = repeated * _REPEATED + (contested & new_rank) * _OPEN
-    return _answers(table, _RUNS, flags, sizes)
+    flags[order] = np.repeat(copies > 1, np.diff(np.r_[heads, len(order)])) * _REPEATED + new * _OPEN
+    return _answers(table, kind, flags, sizes)
 
 
 def _flags(runs: _Runs, answers: pa.Table) -> np.ndarray:
+    """For each rank of the chunk: whether its runs are repeated, and whether one is to be compared suffix by suffix."""
     rows = zip(answers["kind"].to_pylist(), answers["bucket"].to_pylist(), answers["flags"].to_pylist(), strict=True)
-    by_bucket = {bucket: flags for kind, bucket, flags in rows if kind == _RUNS}
-    out = np.zeros(len(runs.sample), np.uint8)
+    found = {(kind, bucket): flags for kind, bucket, flags in rows}
+    out, contested = np.zeros(len(runs.sample), np.uint8), np.zeros(len(runs.samples), bool)
     for part in _parts(runs.sent, runs.buckets):
-        out[part] = np.frombuffer(by_bucket[int(runs.buckets[part[0]])], np.uint8)
-    return out
+        out[part] = np.frombuffer(found[_RUNS, int(runs.buckets[part[0]])], np.uint8)
+    for part in _parts(runs.samples_sent, runs.sample_buckets):
+        contested[part] = np.frombuffer(found[_SAMPLES, int(runs.sample_buckets[part[0]])], np.bool_)
+    return np.where(contested[runs.sample_of], out, out & _REPEATED)
 
 
 def _send_suffixes(table: pa.Table, answers: pa.Table, length: int, gram: int, bits: int, suffix_bits: int) -> pa.Table:
@@ -241,7 +259,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     rows = packed.deal_chunks(rows, "id", "text", size)
     chunks = rows.groupBy(packed.CHUNK)
     runs = chunks.applyInArrow(lambda t: _send_runs(t, length, gram, bits), _RUNS_SENT)
-    resolved = runs.groupBy("bucket").applyInArrow(_answer_runs, _ANSWER)
+    resolved = runs.groupBy("kind", "bucket").applyInArrow(_answer_runs, _ANSWER)
     suffixes = chunks.cogroup(resolved.groupBy("chunk")).applyInArrow(
         lambda t, a: _send_suffixes(t, a, length, gram, bits, suffix_bits), _SUFFIXES_SENT
     )
