@@ -13,10 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm import packed
+from tillpoint.llm.components import cut_lineage
 
 UNDETERMINED = "und"
 _SLOT_BITS = 20
@@ -76,7 +78,8 @@ def learn_filters(labelled: DataFrame, documents: int = 4000, grams: int = 30_00
     A language's filter holds its ``grams`` most frequent n-grams, without those
     that are at least twice as frequent in another language. The sample is drawn
     by a hash of the id, so it is the same every time; both bounds keep the model
-    and the work to fit it at one size for each language.
+    and the work to fit it at one size for each language. The sample is read once
+    for all languages.
     """
     lang = F.col(lang_col)
     rows = labelled.where(lang.isNotNull() & F.col(text_col).isNotNull())
@@ -86,18 +89,18 @@ def learn_filters(labelled: DataFrame, documents: int = 4000, grams: int = 30_00
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents / n))]), lang)
     drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000
     sample = rows.where(drawn).select(lang.alias("lang"), _padded(F.col(text_col)).alias("text"))
-    counts = sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    counts = cut_lineage(sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")))
     totals = {r[0]: r[1] for r in counts.groupBy("lang").agg(F.sum("n")).collect()}
     total = F.element_at(F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, float(n))]), F.col("lang"))
     rates = counts.select("gram", F.struct((F.col("n") / total).alias("rate"), "lang").alias("seen")).groupBy("gram")
     typical = rates.agg(F.collect_list("seen").alias("seen")).select("gram", F.explode(F.filter("seen", lambda x: 2 * x["rate"] > F.array_max("seen")["rate"])).alias("seen"))
+    place = F.row_number().over(Window.partitionBy("seen.lang").orderBy(F.desc("seen.rate"), "gram"))
+    top = typical.withColumn("place", place).where(F.col("place") <= grams).select("seen.lang", "gram").toArrow()
     languages = sorted(sizes)
     slots = np.zeros((-(-len(languages) // 64), 1 << _SLOT_BITS), np.uint64)
-    for i, name in enumerate(languages):
-        top = typical.where(F.col("seen.lang") == name).orderBy(F.desc("seen.rate"), "gram").limit(grams).select("gram")
-        own = np.array([r[0] for r in top.collect()], np.int64).astype(np.uint32)
-        for at in _slots_of(own):
-            slots[i // 64, at] |= np.uint64(1 << i % 64)
+    owner = pc.index_in(top["lang"], value_set=pa.array(languages, top["lang"].type)).to_numpy().astype(np.uint64)
+    for at in _slots_of(top["gram"].to_numpy().astype(np.uint32)):
+        np.bitwise_or.at(slots, ((owner // 64).astype(np.int64), at), np.uint64(1) << owner % np.uint64(64))
     return Filters(languages, slots)
 
 
