@@ -14,6 +14,7 @@ cells' sums, so a source with a third of all rows never meets in one task.
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,16 +80,20 @@ def schedule(spark, shares: list[Share], max_repeats: int = MAX_REPEATS) -> Data
     A source's slots are ranked; rank r takes block r modulo the source's blocks.
     """
     wanted = [s.target * s.blocks / s.words if s.words else 0.0 for s in shares]
-    slots, bounds, total = round(sum(wanted)), [], 0.0
-    for w in wanted:
-        total += w
-        bounds.append(total / (sum(wanted) or 1))
-    point = (F.col("id") + 0.5) * _GOLDEN % 1.0
-    # The first stretch that ends after the point; rounding may leave the last end just below 1.
-    share = F.least(F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= point)), F.lit(len(bounds) - 1))
-    placed = spark.range(slots).select(F.col("id").alias("slot"), share.alias("share"), F.floor(F.col("id") / _CELL_ROWS).alias("cell"))
+    slots, ends = round(sum(wanted)), list(accumulate(w / (sum(wanted) or 1) for w in wanted))
+    # Rounding may leave the last end just below 1.
+    ends = [1.0 if e == ends[-1] else e for e in ends]
+    stretches = [(i, start, end, max(1, s.blocks)) for i, (start, end, s) in enumerate(zip([0.0, *ends], ends, shares, strict=False)) if start < end]
+    # Points and stretches meet in equal parts of the line, a few for each source.
+    parts = 4 * len(shares)
+    part = lambda x: F.floor(x * parts)
+    sources = spark.createDataFrame(stretches, "share int, first double, end double, blocks long")
+    sources = sources.withColumn("part", F.explode(F.sequence(part(F.col("first")), part(F.col("end")))))
+    points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * _GOLDEN % 1.0).alias("point"))
+    placed = points.withColumn("part", part(F.col("point"))).join(sources, "part").where("first <= point and point < end")
+    placed = placed.select("slot", "share", "blocks", F.floor(F.col("slot") / _CELL_ROWS).alias("cell"))
     ranked = running_total(placed, "share", "cell", ["slot"], F.lit(1), "rank")
-    blocks = F.element_at(F.array(*[F.lit(max(1, s.blocks)).cast("long") for s in shares]), F.col("share") + 1)
+    blocks = F.col("blocks")
     turns = ranked.select("slot", "share", (F.col("rank") % blocks).alias("block"), F.floor(F.col("rank") / blocks).alias("pass"))
     return turns.where(F.col("pass") < max_repeats)
 
@@ -103,7 +108,7 @@ def _line_up(docs: DataFrame, weights: tuple[float, ...], max_repeats: int, id_c
     recipe = spark.createDataFrame(
         [(i, *s) for i, s in enumerate(shares)], "share int, name string, source_size long, target double, blocks long"
     )
-    rows = rows.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    rows = rows.join(recipe, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     cells = max(1, sum(r["n"] for r in totals) // _CELL_ROWS)
     place = F.xxhash64("id", "text_code", F.lit("order"))
     rows = rows.withColumn("place", place).withColumn("cell", F.floor((F.col("place") / 2.0**64 + 0.5) * cells))
