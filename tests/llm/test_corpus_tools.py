@@ -185,15 +185,16 @@ def test_pieces_match_and_decode(spark):
     assert all(r["decodes"] and r["matches"] for r in rows)
 
 
-def test_new_region_takes_rows_only_into_itself(spark):
-    docs = _docs(spark, ["text"] * 3000 + [None])
-    rows = hash_tree.assign_shards(docs, hash_tree.regular_tree(40), hash_tree.regular_tree(41)).collect()
-    assert all(r["grown_shard"] in (r["shard"], 40) for r in rows)
+@pytest.mark.parametrize("shards", [39, 40, 41])
+def test_new_shard_takes_rows_only_into_itself(spark, shards):
+    docs, tree = _docs(spark, ["text"] * 3000 + [None]), hash_tree.regular_tree(shards)
+    rows = hash_tree.assign_shards(docs, tree, hash_tree.grow(tree)).collect()
+    assert all(r["grown_shard"] in (r["shard"], shards) for r in rows)
     slots = {}
     for r in rows:
         slots.setdefault(r["shard"], []).append(r["slot"])
-    assert len(slots) == 40 and all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert max(map(len, slots.values())) < 2 * 3000 / 40 and 30 < sum(r["grown_shard"] == 40 for r in rows) < 130
+    assert len(slots) == shards and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) < 2 * 3000 / 40 and 30 < sum(r["grown_shard"] == shards for r in rows) < 130
 
 
 def test_shards_hold_whole_rows(spark):
@@ -296,6 +297,16 @@ def test_mix_tells_repeated_rows_apart(spark):
     assert abs(sum(len(r["text"].split()) for r in rows) - 6000) <= 60
 
 
+def test_thousands_of_sources_share_the_slots(spark):
+    shares = source_schedule.plan_shares([(f"s{i:04}", 2560 * (1 + i % 3)) for i in range(3000)])
+    slots = source_schedule.schedule(spark, shares)
+    taken = {r["share"]: r["count"] for r in slots.groupBy("share").count().collect()}
+    wanted = [s.target * s.blocks / s.words for s in shares]
+    # A source at its limit leaves out a slot that would repeat it once more.
+    assert slots.select("slot").distinct().count() == sum(taken.values()) >= 0.99 * sum(wanted)
+    assert all(abs(taken.get(i, 0) - w) <= 3 for i, w in enumerate(wanted))
+
+
 def test_shares_stop_at_the_limit():
     shares = source_schedule.plan_shares([("b", 10), ("a", 10), (None, 980)])
     assert [(s.source, round(s.target)) for s in shares] == [("a", 30), ("b", 30), (None, 940)]

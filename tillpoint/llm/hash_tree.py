@@ -32,6 +32,13 @@ def regular_tree(shards: int, racks: int = 4, per_rack: int = 5) -> list[Leaf]:
     return [Leaf(f"region{i // region}", f"rack{i // per_rack}", i) for i in range(shards)]
 
 
+def grow(tree: list[Leaf], weight: float = 1.0) -> list[Leaf]:
+    """The tree with one more shard, in a region of its own: it takes rows from all shards and none moves between them."""
+    regions, racks = {x.region for x in tree}, {x.rack for x in tree}
+    free = lambda name, taken: next(f"{name}{i}" for i in range(len(taken), 2 * len(taken) + 1) if f"{name}{i}" not in taken)
+    return [*tree, Leaf(free("region", regions), free("rack", racks), max((x.shard for x in tree), default=-1) + 1, weight)]
+
+
 def _winner(key: Column, children: Column) -> Column:
     """The child with the highest weighted draw; ``children``: structs of name, weight and what lies below."""
     # A number in (0, 1) from 52 bits of the hash; its logarithm over the weight

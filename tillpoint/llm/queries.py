@@ -73,8 +73,8 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as its shard holds it, among 40 equal shards, and its shard once there are 41."""
-    tree, grown = hash_tree.regular_tree(40), hash_tree.regular_tree(41)
-    placed = hash_tree.assign_shards(_documents(spark, folder), tree, grown)
+    tree = hash_tree.regular_tree(40)
+    placed = hash_tree.assign_shards(_documents(spark, folder), tree, hash_tree.grow(tree))
     data = F.coalesce("text", F.lit(""))
     size, code = (F.octet_length(data) + 16).cast("long"), F.crc32(data.cast("binary"))
     return placed.select("doc_id", size.alias("size"), code.alias("text_crc32"), "law", "shard", "slot", "grown_shard")
