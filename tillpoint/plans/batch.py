@@ -8,12 +8,12 @@ prunes columns and pushes time predicates into the scans.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import audits, filters, kpis, metrics, pricing, rollups, tiers
+from tillpoint.operators import audits, filters, forecast, kpis, metrics, pricing, rollups, tiers
 from tillpoint.operators.quality import (
     BLOCK_SIZE,
     BROKEN_BUDGET,
@@ -362,6 +362,11 @@ def audit_till_prices(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_till_prices(_hot(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
+def forecast_demand(spark: SparkSession, folder: str, as_of: str = D.FORECAST_FROM) -> DataFrame:
+    """Expected daily units of every product for the four weeks from ``as_of`` on."""
+    return forecast.forecast_demand(read_table(spark, folder, "product_partials"), date.fromisoformat(as_of))
+
+
 def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in which consumer groups committed messages late or not at all."""
     return kpis.consumer_delay(

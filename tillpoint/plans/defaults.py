@@ -25,3 +25,5 @@ REPLAY_NOW = "2027-01-01 00:00:00.750"
 NIGHTLY_LOADS = tuple(f"2026-12-{day} 00:00:00" for day in range(26, 32)) + ("2027-01-01 00:00:00",)
 # Up to here rollups were compacted and the pre-aggregate built; later rows come on top.
 LAST_MAINTENANCE = "2026-12-01 00:00:00"
+# The first day of a four-week demand forecast.
+FORECAST_FROM = "2026-12-04"
