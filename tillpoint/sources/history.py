@@ -222,17 +222,25 @@ def commit_loads(history: DataFrame, path: str, channel_since: date) -> None:
 
 
 def remove_repeats(spark: SparkSession, path: str) -> None:
-    """Keep one of the cold rows that agree in all transaction columns, as one commit.
+    """Keep the earliest of the cold rows that agree in all transaction columns, as one commit.
 
-    Rows that other writers commit meanwhile stay. Without repeats nothing is
-    committed. The earlier files remain, so earlier states can still be read.
+    Rows stay in their layout, and rows that other writers commit meanwhile stay
+    too. Without repeats nothing is committed. The earlier files remain, so earlier
+    states can still be read.
     """
     table = CommittedTable(spark, path)
     before = table.latest()
-    rows = read_cold(spark, path, before.version)
-    part = write_part(table, rows.dropDuplicates(TX_COLUMNS), "region_day")
-    if table.read([part], HISTORY).count() < rows.count():
-        table.commit(lambda now: now.changed([part], drop=before.parts))
+    used = [layout for layout in LAYOUTS if before.of(layout)]
+    frames = [history_columns(table.read(before.of(layout), HISTORY)).withColumn("layout", F.lit(layout)) for layout in used]
+    if not frames:
+        return
+    earliest = F.min(F.struct("committed_at", "layout", "channel")).alias("earliest")
+    kept = reduce(DataFrame.unionByName, frames).groupBy(*TX_COLUMNS).agg(earliest, F.count(F.lit(1)).alias("copies"))
+    if kept.where("copies > 1").isEmpty():
+        return
+    rows = kept.select(*TX_COLUMNS, "earliest.*")
+    parts = [write_part(table, rows.where(F.col("layout") == layout), layout) for layout in used]
+    table.commit(lambda now: now.changed(parts, drop=before.parts))
 
 
 def commit_totals(spark: SparkSession, path: str) -> DataFrame:
