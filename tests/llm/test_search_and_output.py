@@ -68,7 +68,7 @@ def test_search_for_centroids_skips_far_ones():
 
 
 TEXTS = [
-    "Plain words, and it's more!", None, "", " ", "  two  spaces \n\n lines\n", "a\xa0b \xa0 c　 d  e", "!!", "end \n", "x" * 5000,
+    "Plain words, and it's more!", None, "", " ", "  two  spaces \n\n lines\n", "a\xa0b \xa0 c\u3000 d  e", "!!", "end \n", "x" * 5000,
     "日本語 と 12 345 tokens", "tab\tand\x1c control \x85 x", "<|endoftext|> in a text <|endoftext|>", "it 's 'll \n's", "a  b\x7f c",
 ]
 
@@ -103,7 +103,7 @@ def test_planes_and_blocks_round_trip(monkeypatch):
 
 def test_texts_cut_into_pieces_encode_alike(tokenizer_json):
     rng, library = random.Random(5), Tokenizer.from_str(tokenizer_json)
-    parts = [" ", "\n", "\t", "\xa0", "　", "\x0b", "\x1f", "\x85", " ", "​", "a", "word", "'s", "'", "9", "é", "日", ".", "!?", "😀"]
+    parts = [" ", "\n", "\t", "\xa0", "\u3000", "\x0b", "\x1f", "\x85", "\u2028", "\u200b", "a", "word", "'s", "'", "9", "é", "日", ".", "!?", "😀"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
     data = [t.encode() for t in texts]
     packed_texts = packed.Texts(np.frombuffer(b"".join(data), np.uint8), np.r_[0, np.cumsum([len(d) for d in data])])
