@@ -72,6 +72,16 @@ def is_number(member: Column) -> Column:
     return F.coalesce(kind(member).rlike(NUMBER_PATTERN), F.lit(False))
 
 
+# The grammar of a JSON number, without spaces around it.
+NUMBER_TEXT = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def spelled_number(member: Column) -> Column:
+    """The member, or the number that it spells if it is a text like ``"3"``."""
+    text = F.when(is_text(member), as_type(member, "string"))
+    return F.coalesce(F.when(text.rlike(NUMBER_TEXT), F.try_parse_json(text)), member)
+
+
 def as_type(member: Column, ddl: str) -> Column:
     """Cast a variant member to a Spark type; null when it does not fit."""
     return F.try_variant_get(member, "$", ddl)

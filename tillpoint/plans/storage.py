@@ -19,7 +19,8 @@ from tillpoint.operators import kpis, metrics, pricing, rollups, tiers
 from tillpoint.plans import defaults as D
 from tillpoint.schema import HOT, TX_COLUMNS
 from tillpoint.session import work_dir
-from tillpoint.sources import archive, envelope, export, history, hot, preaggregate, publish, store
+from tillpoint.sources import archive, envelope, export, history, hot, preaggregate, publish, rekey, repair, store
+from tillpoint.sources.commits import CommittedTable
 from tillpoint.sources.tables import read_table, spread
 
 
@@ -38,10 +39,40 @@ def write_archive(spark: SparkSession, folder: str, store_dir: str | None = None
     """Archive strictly valid messages in hourly UTC folders; read the archive back."""
     root = _store(spark, store_dir, "write_archive")
     strict = envelope.decode_envelope_strict(spread(read_table(spark, folder, "pos_messages")))
-    archive.write_archive(envelope.accepted_rows(strict).select(*TX_COLUMNS), f"{root}/archive")
+    archive.write_archive(envelope.accepted_rows(strict).select(*TX_COLUMNS), f"{root}/archive", batch_id=0)
     return archive.read_archive(spark, f"{root}/archive")
 
 
+def repair_rejected(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Repair the messages that the archive rejected and archive them; the outcome of each.
+
+    With the ``store_dir`` of :func:`write_archive` the repaired rows join its archive,
+    and a second run adds only what has become repairable since. The table under
+    ``repairs`` keeps the messages set aside, each with its text and a reason.
+    """
+    root = _store(spark, store_dir, "repair_rejected")
+    read = envelope.decode_for_repair(spread(read_table(spark, folder, "pos_messages")), keep=(*envelope.KEY, "raw"))
+    read = read.withColumn("raw", F.when(~F.col("accepted"), F.col("raw")))
+    decoded = store.write_routed(read, "accepted", f"{root}/decoded={uuid.uuid4().hex}")
+    outcomes = repair.repair_rejected(
+        decoded.where(~F.col("accepted")),
+        decoded.where("accepted"),
+        read_table(spark, folder, "product_catalog"),
+        CommittedTable(spark, f"{root}/repairs"),
+        f"{root}/archive",
+    )
+    return outcomes.select(*envelope.KEY, "repaired", *TX_COLUMNS)
+
+
+def rekey_topic(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Move the topic to partitions keyed by region; read the new topic back."""
+    path = f"{_store(spark, store_dir, 'rekey_topic')}/topic"
+    rekey.rekey_topic(spread(read_table(spark, folder, "pos_messages")), path)
+    return rekey.read_topic(spark, path).select(
+        "msg_partition", "msg_offset", F.col("key").alias("region"), "new_partition", "new_offset", "raw"
+    )
+
+
 def load_history(
     spark: SparkSession,
     folder: str,

@@ -191,6 +191,31 @@ def decode_envelope_strict(messages: DataFrame, keep: tuple[str, ...] = KEY) ->
     return checked.select(*keep, *values, accepted.alias("accepted"), "error")
 
 
+def decode_for_repair(messages: DataFrame, keep: tuple[str, ...] = KEY) -> DataFrame:
+    """Strict decode that keeps of a rejected message whatever is right by itself.
+
+    Accepted rows are those of :func:`decode_envelope_strict`. In a rejected message a
+    value is null only if it is missing or mistyped itself, and text that spells a
+    JSON number counts as that number where a number belongs. ``absent`` lists the
+    fields that the payload lacks or holds as null; it is null without a payload.
+    """
+    checked = _strict_checks(messages)
+    absent = F.array_compact(
+        F.array(*[F.when(_member(c).isNull() | (J.kind(_member(c)) == "VOID"), F.lit(c)) for c in TX_COLUMNS])
+    )
+    members = [(_member(c) if c in TEXT_FIELDS else J.spelled_number(_member(c))).alias(c) for c in TX_COLUMNS]
+    has_payload = F.col("_p").isNotNull()
+    read = checked.select(
+        *keep,
+        F.col("error").isNull().alias("accepted"),
+        "error",
+        F.when(has_payload, absent).alias("absent"),
+        F.when(has_payload, F.struct(*members)).alias("_p"),
+    )
+    values = [F.when(_typed_ok(c), _strict_value(c)).alias(c) for c in TX_COLUMNS]
+    return read.select(*keep, *values, "accepted", "error", "absent")
+
+
 def accepted_rows(strict: DataFrame) -> DataFrame:
     """The archive's input: accepted messages as transactions."""
     return J.rows_where(strict, lambda r: r["accepted"]).drop("accepted", "error")
