@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -155,3 +156,14 @@ def test_pair_bounds_are_below_the_sum_of_both(spark):
     own = {t: int(block.pairs[i, i]) // 2 for t, i in block.frequent.items()}
     joint, alone = block.bounds(["often", "seldom"], [own["often"], own["seldom"]])[:2]
     assert alone == own["seldom"] and max(own["often"], own["seldom"]) <= joint < own["often"] + own["seldom"]
+
+
+def test_readers_of_the_index_load_few_blocks_at_once(spark):
+    # Made-up terms that occur once each, so every text fills a block.
+    terms = F.transform(F.sequence(F.lit(1), F.lit(600_000)), lambda i: F.hex(F.xxhash64(i, "doc_id")))
+    docs = spark.range(3, numPartitions=1).toDF("doc_id").select("doc_id", F.concat_ws(" ", terms).alias("text"))
+    index = ranked_search.build_index(docs)[0]
+    assert index.count() >= 3
+    for file in index.inputFiles():
+        stored = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert all(stored.row_group(i).num_rows <= 2 for i in range(stored.num_row_groups))
